@@ -51,8 +51,8 @@ TRAFFIC_RULES = [
 ]
 
 
-def traffic_source(referrer: Column, brand: str) -> Column:
-    low = F.lower(referrer)
+def traffic_source(referrer: Column, brand: str, referrer_lower: Column | None = None) -> Column:
+    low = F.lower(referrer) if referrer_lower is None else referrer_lower
     expr = F.when(referrer.isNull() | (referrer == ""), "Direct")
     for needle, label in TRAFFIC_RULES:
         expr = expr.when(low.contains(needle), label)

@@ -78,16 +78,20 @@ def revenue_measures(df: DataFrame) -> DataFrame:
 
 
 def classify_lines(df: DataFrame, config: WarehouseConfig) -> DataFrame:
-    ua = F.lower(F.col("user_agent"))
-    return df.select(
+    """Screen size and device, browser, system and traffic labels.  The user agent
+    and referrer are lower-cased once, in their own projection, instead of once
+    per rule."""
+    lowered = df.select("*", F.lower("user_agent").alias("_ua"), F.lower("referrer_url").alias("_ref"))
+    ua = F.col("_ua")
+    return lowered.select(
         "*",
         parsing.screen_part(F.col("resolution"), 0).alias("screen_width"),
         parsing.screen_part(F.col("resolution"), 1).alias("screen_height"),
         classify.device_type(ua).alias("device_type"),
         classify.browser(ua).alias("browser"),
         classify.operating_system(ua).alias("operating_system"),
-        classify.traffic_source(F.col("referrer_url"), config.brand).alias("traffic_source"),
-    )
+        classify.traffic_source(F.col("referrer_url"), config.brand, F.col("_ref")).alias("traffic_source"),
+    ).drop("_ua", "_ref")
 
 
 def sale_flags(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from facetwise import storage
 from facetwise.config import WarehouseConfig
 from facetwise.functions import classify, codes, keys, parsing
 from facetwise.operators import dimensions as dims
-from facetwise.operators import facts, reports, staging
+from facetwise.operators import analytics, facts, reports, staging
 from facetwise.plans.warehouse import (
     ORDER_ITEM_NATURAL_KEY,
     Warehouse,
@@ -541,3 +541,43 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     }
     return reports.check_foreign_keys(wh.table("fact_sale"), fks)
 
+
+
+# ---------------------------------------------------------------- analytics
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_daily_distinct_customers(fact_sale(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(fact_rows_with_store(built_warehouse(spark, folder)))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_share(fact_sale(spark, folder), 0.01)
+
+
+def sample_lines_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sample_by_stratum(fact_sale(spark, folder), "ip_country_code", 0.1, seed=20210701)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    feats = analytics.rfm_features(customer_rfm_segments(spark, folder))
+    return analytics.kmeans_segments(feats, k=5)
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    wh = built_warehouse(spark, folder)
+    return analytics.repeat_purchase_propensity(wh.table("fact_sale"), wh.table("dim_customers"))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_forecast(fact_rows_with_store(built_warehouse(spark, folder)))
+
+
+def checkout_funnel_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.checkout_funnel_by_session(sources(spark, folder).events())
+
+
+def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_identity_components(sources(spark, folder, *BOTH_DELIVERIES).events())

@@ -15,6 +15,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "true",
+    # Generated methods above 8000 bytes of bytecode are never JIT-compiled by the
+    # JVM; the wide fact projection would run interpreted.  Above this limit Spark
+    # falls back to per-operator code, which the JIT compiles.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -23,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark)
     return spark
 
 
@@ -38,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
