@@ -34,6 +34,7 @@ from facetwise.schemas import FACT_COLUMNS
 from facetwise.session import configure, new_work_dir
 from facetwise.sources import sinks
 from facetwise.sources.readers import Sources
+from facetwise.streaming import jobs as streams
 
 CONFIG = WarehouseConfig()
 BOTH_DELIVERIES = ("raw_events", "raw_events_next")
@@ -581,3 +582,66 @@ def checkout_funnel_by_session(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_components(sources(spark, folder, *BOTH_DELIVERIES).events())
+
+
+# ---------------------------------------------------------------- streaming
+
+def _event_files(folder: str, *names: str) -> str:
+    """A glob naming the delivery's event tables; the stream reads them in name
+    order, one table per micro-batch."""
+    return f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
+def stream_checkout_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Both deliveries as a stream; the job is stopped after its first micro-batch
+    and restarted from its checkpoint, then the sink is read back."""
+    src = sources(spark, folder)
+    work = new_work_dir(spark, "stream-lines")
+    args = (spark, _event_files(folder, *BOTH_DELIVERIES), src.ip_locations(), f"{work}/sink", f"{work}/checkpoint")
+    streams.stream_checkout_lines(*args, once=True)
+    streams.stream_checkout_lines(*args)
+    return streams.read_checkout_lines(spark, f"{work}/sink")
+
+
+def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    work = new_work_dir(spark, "stream-hourly")
+    args = (spark, _event_files(folder, *BOTH_DELIVERIES), src.ip_locations(), src.exchange_rates(),
+            f"{work}/sink", f"{work}/checkpoint")
+    streams.stream_hourly_revenue(*args, once=True)
+    streams.stream_hourly_revenue(*args)
+    return streams.read_hourly_revenue(spark, f"{work}/sink")
+
+
+def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    work = new_work_dir(spark, "stream-sessions")
+    args = (spark, _event_files(folder, *BOTH_DELIVERIES), f"{work}/sink", f"{work}/checkpoint")
+    streams.stream_session_windows(*args, once=True)
+    streams.stream_session_windows(*args)
+    return streams.read_sessions(spark, f"{work}/sink")
+
+
+def stream_order_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    work = new_work_dir(spark, "stream-orders")
+    args = (spark, _event_files(folder, *BOTH_DELIVERIES), f"{work}/sink", f"{work}/checkpoint")
+    streams.stream_order_dedupe(*args, once=True)
+    streams.stream_order_dedupe(*args)
+    return streams.read_emitted_orders(spark, f"{work}/sink")
+
+
+def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Start from the first-load fact, rebuild the dimensions from both deliveries,
+    then merge the next delivery as a stream."""
+    wh = _first_load(spark, folder)
+    both = sources(spark, folder, *BOTH_DELIVERIES)
+    rebuilt = build_staging(spark, both, CONFIG)
+    lines = materialize(rebuilt.stg_checkout, f"{wh.work}/stg_checkout")
+    build_dimensions(wh, lines, rebuilt.stg_products)
+    streams.stream_fact_upsert(
+        spark, _event_files(folder, "raw_events_next"), both.ip_locations(), wh.table("exchange_rate"),
+        wh.table("dim_products"), wh.table("dim_store"), wh.path("fact_sale"), f"{wh.root}/_loads/stream",
+        f"{wh.root}/_checkpoints/fact_upsert", CONFIG,
+    )
+    return wh.table("fact_sale")

@@ -141,6 +141,7 @@ def stage_merge(
     columns: list[str],
     key: str,
     natural_key: list[str],
+    load_id: str | None = None,
 ) -> MergeManifest:
     """Compute the merged content of every affected day and stage it.
 
@@ -148,7 +149,7 @@ def stage_merge(
     occurs in the delta are removed and every delta row is inserted; NULL keys
     never match.  Affected days are the delta's days and the days of removed rows,
     since the key carries no date and an update can move a row to another day."""
-    load_id = uuid.uuid4().hex[:12]
+    load_id = load_id or uuid.uuid4().hex[:12]
     base = f"{work_dir.rstrip('/')}/{load_id}"
     delta.select(*columns).write.mode("overwrite").parquet(f"{base}/delta")
     d = spark.read.parquet(f"{base}/delta").select(*columns)
