@@ -125,21 +125,19 @@ def calendar_date_sk(day: Column, config: WarehouseConfig) -> Column:
     return F.when(inside, keys.date_sk(day))
 
 
-def lookup_dimension_keys(
+def line_keys(
     lines: DataFrame,
     products: DataFrame,
-    stores: DataFrame,
     config: WarehouseConfig = WarehouseConfig(),
     customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Add customer_sk, order_date_sk, product_sk and store_sk.
-
-    The store join repeats a line once per code of its store.  Products and stores
-    are broadcast only when their size is checked to be small.  When ``customers``
-    is None the customer dimension is the one built from these same lines, so
-    every non-NULL customer_key has a row and its key is the hash itself; this
-    saves shuffling the fact by customer.  Dates likewise come from the calendar
-    range.  Expects ``customer_key`` and ``checkout_date`` columns."""
+    """Add customer_sk, order_date_sk and product_sk (one row per line).
+
+    When ``customers`` is None the customer dimension is the one built from these
+    same lines, so every non-NULL customer_key has a row and its key is the hash
+    itself; this saves shuffling the fact by customer.  Dates likewise come from
+    the calendar range.  Products are broadcast only after a size check.  Expects
+    ``customer_key`` and ``checkout_date`` columns."""
     df = lines
     if customers is None:
         df = df.withColumn("customer_sk", keys.customer_sk(F.col("customer_key")))
@@ -148,10 +146,25 @@ def lookup_dimension_keys(
         df = df.join(c, df["customer_key"] == c["_ck"], "left").drop("_ck")
     df = df.withColumn("order_date_sk", calendar_date_sk(F.col("checkout_date"), config))
     p = broadcast_if_small(products.select(F.col("product_id").alias("_pid"), "product_sk"))
-    df = df.join(p, df["product_id"] == p["_pid"], "left").drop("_pid")
+    return df.join(p, df["product_id"] == p["_pid"], "left").drop("_pid")
+
+
+def store_keys(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add store_sk; a line repeats once per code of its store, and a line whose
+    store matches none keeps one row with a NULL key."""
     s = broadcast_if_small(stores.select(F.col("store_id").alias("_sid"), "store_sk"))
-    df = df.join(s, df["store_id"] == s["_sid"], "left").drop("_sid")
-    return df
+    return lines.join(s, lines["store_id"] == s["_sid"], "left").drop("_sid")
+
+
+def lookup_dimension_keys(
+    lines: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    config: WarehouseConfig = WarehouseConfig(),
+    customers: DataFrame | None = None,
+) -> DataFrame:
+    """Add customer_sk, order_date_sk, product_sk and store_sk."""
+    return store_keys(line_keys(lines, products, config, customers), stores)
 
 
 def fact_sale(
@@ -164,12 +177,15 @@ def fact_sale(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The fact rows for the given checkout lines, in the fact's column order,
-    followed by any ``keep`` columns of the lines (such as store_id)."""
+    followed by any ``keep`` columns of the lines (such as store_id).
+
+    Everything that depends only on the line is computed before the store join,
+    which repeats a line once per store code."""
     df = checkout_time(lines.withColumn("customer_key", keys.customer_key(F.col("user_id_db"), F.col("device_id"))))
     df = resolve_currency(df)
     df = attach_exchange_rate(df, rates)
     df = revenue_measures(df)
-    df = lookup_dimension_keys(df, products, stores, config, customers)
+    df = line_keys(df, products, config, customers)
     df = classify_lines(df, config)
     df = sale_flags(df)
     audit = F.timestamp_seconds(F.lit(config.as_of_epoch))
@@ -180,7 +196,13 @@ def fact_sale(
         F.col("currency").alias("currency_symbol"),
         audit.alias("created_at"),
         audit.alias("updated_at"),
-        quality_status(F.col("customer_sk"), F.col("product_sk"), F.col("store_sk"), F.col("order_date_sk")).alias("data_quality_status"),
+    )
+    pre = [c for c in FACT_COLUMNS if c not in ("store_sk", "data_quality_status")]
+    df = df.select(*pre, *[c for c in ("store_id",) + tuple(keep) if c not in pre])
+    df = store_keys(df, stores)
+    df = df.withColumn(
+        "data_quality_status",
+        quality_status(F.col("customer_sk"), F.col("product_sk"), F.col("store_sk"), F.col("order_date_sk")),
     )
     return df.select(*FACT_COLUMNS, *keep)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.config import WarehouseConfig
+from facetwise.functions import dates
 from facetwise.operators import dimensions as dims
 from facetwise.operators import facts, staging
 from facetwise.schemas import FACT_COLUMNS
@@ -89,9 +90,19 @@ def load_exchange_rates(spark: SparkSession, rates: DataFrame, path: str, stagin
     return sinks.write_table(rates, path, staging_root)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result once and read it back: later jobs reuse it and
-    its lineage is cut, so a lost executor recomputes from the files."""
+def materialize(df: DataFrame, path: str, cluster_by_day: bool = True) -> DataFrame:
+    """Write checkout lines once and read them back: later jobs reuse them and
+    the lineage is cut, so a lost executor recomputes from the files.
+
+    Lines are rebalanced by their UTC checkout day (adaptive execution splits a
+    very busy day), so the fact derived from them with broadcast joins can be
+    written one folder per day without shuffling the wider fact rows."""
+    if cluster_by_day:
+        df = (
+            df.withColumn("_day", dates.utc_date(F.col("time_stamp")))
+            .hint("rebalance", "_day")
+            .drop("_day")
+        )
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -136,7 +147,7 @@ def load_fact(wh: Warehouse, lines: DataFrame, lookback_days: int | None = None)
     sinks.resume_pending(spark, fact_path, wh.fact_loads, FACT_COLUMNS)
     high_water = sinks.latest_day(spark, fact_path)
     if high_water is None:
-        sinks.write_partitioned(fact_rows(wh, lines), fact_path)
+        sinks.write_partitioned(fact_rows(wh, lines), fact_path, rebalance=False)
         return None
     delta = fact_rows(wh, facts.select_increment(lines, high_water, lookback))
     return sinks.upsert_by_key(

@@ -52,14 +52,15 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return df.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date")).select(*columns)
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One folder per checkout day (NULL days in a folder of their own)."""
-    (
-        df.hint("rebalance", PARTITION_COLUMN)
-        .write.mode(mode)
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", rebalance: bool = True) -> None:
+    """One folder per checkout day (NULL days in a folder of their own).
+
+    With ``rebalance`` the rows are first shuffled by day; pass False when the
+    input is already clustered by day, and each task then only sorts locally.
+    The explicit sort lets each task write one day after another with a single
+    open file."""
+    out = df.hint("rebalance", PARTITION_COLUMN) if rebalance else df
+    out.sortWithinPartitions(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, by: list[str] | None = None) -> None:
@@ -75,16 +76,24 @@ def write_clustered(df: DataFrame, path: str, by: list[str] | None = None) -> No
 
 
 def latest_day(spark: SparkSession, path: str):
-    """The stored high-water mark: the latest non-NULL day, or None when the table
-    is absent or holds no rows.  Only the partition column is read."""
+    """The stored high-water mark: the latest day that holds rows, or None when the
+    table is absent or holds no rows.
+
+    Day folders are listed without reading data; only the newest folder is
+    counted, to skip a day whose rows all moved away (it keeps an empty file)."""
     if not storage.has_data_files(spark, path):
         return None
-    row = spark.read.option("basePath", path).parquet(path).agg(
-        F.max(F.col(PARTITION_COLUMN).cast("date")).alias("d"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if not row["n"]:
-        return None
-    return row["d"]
+    from datetime import date
+
+    days = sorted(
+        (date.fromisoformat(v) for v in storage.partition_values(spark, path, PARTITION_COLUMN) if v is not None),
+        reverse=True,
+    )
+    for day in days:
+        folder = f"{path.rstrip('/')}/{PARTITION_COLUMN}={day.isoformat()}"
+        if spark.read.parquet(folder).limit(1).count():
+            return day
+    return None
 
 
 # ---------------------------------------------------------------- keyed merge
@@ -167,7 +176,10 @@ def stage_merge(
     days = {r[0] for r in d.select(PARTITION_COLUMN).distinct().collect()}
     if target_exists:
         target = read_partitioned(spark, target_path, columns)
-        moved = target.join(delta_keys, matches(target), "left_semi")
+        # Days holding a matching key.  Only the key column is read from the whole
+        # table; a rare hash collision just adds a day that is rewritten unchanged.
+        sk_only = broadcast_if_small(d.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct())
+        moved = target.select(key, PARTITION_COLUMN).join(sk_only, F.col(key) == F.col("_k"), "left_semi")
         days |= {r[0] for r in moved.select(PARTITION_COLUMN).distinct().collect()}
         day_list = sorted(days, key=lambda x: (x is None, x))
         kept = target.where(_day_filter(day_list)).join(delta_keys, matches(target), "left_anti")
@@ -175,7 +187,9 @@ def stage_merge(
     else:
         day_list = sorted(days, key=lambda x: (x is None, x))
         result = d
-    write_partitioned(result, f"{base}/result")
+    # Stored rows are read day by day from their files and the delta comes from
+    # day-clustered lines, so the staged write needs only a local sort.
+    write_partitioned(result, f"{base}/result", rebalance=False)
     present = set()
     if storage.has_data_files(spark, f"{base}/result"):
         present = {
@@ -220,7 +234,7 @@ def publish_merge(
         wanted = [None if d is None else date.fromisoformat(d) for d in full_days]
         (
             staged.where(_day_filter(wanted))
-            .hint("rebalance", PARTITION_COLUMN)
+            .sortWithinPartitions(PARTITION_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)

@@ -37,3 +37,16 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list:
+    """Values of ``column=value`` folders directly under ``path`` (None for the
+    NULL folder), from a directory listing only."""
+    fs, jpath = _fs(spark, path)
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(column + "="):
+            value = name.split("=", 1)[1]
+            out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return out
