@@ -61,13 +61,13 @@ def quality_status_counts(fact: DataFrame, by_day: bool = False) -> DataFrame:
 
 def channel_device_mix(fact: DataFrame) -> DataFrame:
     """Lines, orders and USD revenue per traffic source, device and browser, with
-    each group's share of all revenue.  The share divides by a total over the
-    already aggregated groups (a few hundred rows at most)."""
+    each group's share of all revenue (divided by the grand total, one scalar)."""
     groups = fact.groupBy("traffic_source", "device_type", "browser").agg(
         F.count(F.lit(1)).alias("lines"), _orders(), F.sum("revenue_usd").alias("revenue_usd")
     )
-    total = F.sum("revenue_usd").over(Window.partitionBy())
-    return groups.withColumn("share_of_revenue", F.col("revenue_usd") / total)
+    total = fact.agg(F.sum("revenue_usd")).first()[0]
+    share = F.try_divide(F.col("revenue_usd"), F.lit(total).cast("double"))
+    return groups.withColumn("share_of_revenue", share)
 
 
 def top_products_by_country(fact: DataFrame, top: int = 10) -> DataFrame:
