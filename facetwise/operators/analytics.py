@@ -69,10 +69,12 @@ def sample_by_stratum(df: DataFrame, stratum: str, fractions: float | dict, seed
 # ---------------------------------------------------------------- customer segments
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
-    """Log-scaled recency, frequency and spend, standardized over all customers."""
+    """Log-scaled recency, frequency and spend, standardized over all customers.
+    A customer without any dated sale counts as the least recent one."""
+    oldest = rfm.agg(F.max("recency_days")).first()[0] or 0
     raw = rfm.select(
         "customer_key",
-        F.log1p(F.col("recency_days").cast("double")).alias("x_recency"),
+        F.log1p(F.coalesce(F.col("recency_days"), F.lit(oldest)).cast("double")).alias("x_recency"),
         F.log1p(F.col("frequency").cast("double")).alias("x_frequency"),
         F.log1p(F.greatest(F.coalesce(F.col("monetary"), F.lit(0.0)), F.lit(0.0))).alias("x_monetary"),
     )
@@ -189,8 +191,9 @@ def repeat_purchase_propensity(fact: DataFrame, dim_customers: DataFrame, horizo
         F.col("registered").cast("double").alias("f_registered"),
         F.col("email").cast("double").alias("f_email"),
         F.month("ts").cast("double").alias("f_month"),
-    ).na.fill(0.0, subset=["f_mobile", "f_direct", "f_registered", "f_email"])
+    )
     cols = ["f_value", "f_lines", "f_mobile", "f_direct", "f_registered", "f_email", "f_month"]
+    feats = feats.na.fill(0.0, subset=cols)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).checkpoint()
     train = vec.where(F.col("label").isNotNull())
     if train.select("label").distinct().count() < 2:
