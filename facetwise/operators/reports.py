@@ -149,10 +149,10 @@ def product_recrawl_changes(stg_products: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_and_late_event_audit(deliveries: dict[str, DataFrame], reference_name: str) -> DataFrame:
+def duplicate_and_late_event_audit(deliveries: dict[str, DataFrame], main_name: str) -> DataFrame:
     """Repeats, re-sent orders, late and undated rows per delivery.  Late rows are
-    dated on or before the latest day of the reference delivery."""
-    ref_day = deliveries[reference_name].agg(F.max(dates.utc_date(F.col("time_stamp")))).first()[0]
+    dated on or before the latest day of the main delivery."""
+    ref_day = deliveries[main_name].agg(F.max(dates.utc_date(F.col("time_stamp")))).first()[0]
     out = None
     for name, events in deliveries.items():
         distinct_rows = events.distinct().count()
@@ -171,7 +171,7 @@ def duplicate_and_late_event_audit(deliveries: dict[str, DataFrame], reference_n
             .where(F.col("count") >= 2)
             .count()
         )
-        late = 0 if name == reference_name else stats["late"]
+        late = 0 if name == main_name else stats["late"]
         row = events.sparkSession.createDataFrame(
             [(name, stats["rows"], stats["rows"] - distinct_rows, resent, late, stats["null_times"])],
             "table_name string, rows bigint, exact_repeats bigint, resent_orders bigint, late_rows bigint, null_times bigint",
