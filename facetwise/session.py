@@ -67,8 +67,9 @@ _SHIPPED: set[int] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (needed by pandas functions
-    that run on executors).  Zips the package once per SparkContext and adds it
-    with ``addPyFile``, which distributes it to every executor."""
+    that run on executors).  The package is zipped once per SparkContext into the
+    shared folder and added with ``addPyFile``, which hands it to every executor."""
+    import io
     import os
     import zipfile
 
@@ -76,13 +77,16 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc._jsc) in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    fd, zip_path = tempfile.mkstemp(prefix="facetwise-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    target = f"{new_work_dir(spark, 'pyfiles')}/facetwise.zip"
+    from facetwise import storage
+
+    storage.write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc._jsc))

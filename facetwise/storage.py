@@ -50,3 +50,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list:
             value = name.split("=", 1)[1]
             out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
     return out
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file (creating its folder) through the Hadoop file system."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
