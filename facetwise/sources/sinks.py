@@ -27,10 +27,16 @@ PARTITION_COLUMN = "checkout_date"
 # ---------------------------------------------------------------- whole tables
 
 def write_table(df: DataFrame, path: str, staging_root: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df``; returns the table read back."""
+    """Replace the table at ``path`` with ``df``; returns the table read back.
+
+    A new table is written in place.  An existing one is replaced from a staged
+    copy, so a build that fails leaves the previous rows readable."""
     spark = df.sparkSession
-    staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     out = df.orderBy(*sort_by) if sort_by else df
+    if not storage.exists(spark, path):
+        out.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     out.write.mode("overwrite").parquet(staged)
     copy = spark.read.parquet(staged)
     if sort_by:
