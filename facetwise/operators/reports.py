@@ -264,3 +264,21 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, st
         ).select(F.lit(fk).alias("fk_column"), F.lit(dim_name).alias("dimension"), "null_rows", "unmatched_rows")
         out = stats if out is None else out.unionByName(stats)
     return out
+
+
+def daily_sales_kpis(fact: DataFrame) -> DataFrame:
+    """Per checkout day: orders, lines, distinct buyers, USD revenue, average USD
+    value per order and the share of lines that earn revenue.  One aggregation
+    with partial pre-aggregation; distinct counts use Spark's two-level plan."""
+    daily = fact.groupBy("checkout_date").agg(
+        _orders(),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("customer_sk").alias("customers"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+        F.count_if(F.col("is_revenue_generating")).alias("revenue_lines"),
+    )
+    return daily.select(
+        "checkout_date", "orders", "lines", "customers", "revenue_usd",
+        F.try_divide(F.col("revenue_usd"), F.col("orders").cast("double")).alias("avg_order_value_usd"),
+        (F.col("revenue_lines") / F.col("lines")).alias("revenue_line_share"),
+    )

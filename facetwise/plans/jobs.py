@@ -475,6 +475,10 @@ def revenue_by_day_store(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_day_store(fact_rows_with_store(built_warehouse(spark, folder)))
 
 
+def daily_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_sales_kpis(fact_sale(spark, folder))
+
+
 def channel_device_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_device_mix(fact_sale(spark, folder))
 

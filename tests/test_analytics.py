@@ -166,3 +166,30 @@ def test_daily_distinct_customers_within_error(spark, small):
     assert set(exact) == set(est)
     for d, c in exact.items():
         assert abs(est[d] - c) <= (2 if c < 100 else 0.05 * c)
+
+
+def test_daily_sales_kpis_match_brute_force(spark, small):
+    fact = jobs.fact_sale(spark, small)
+    got = {r["checkout_date"]: r for r in jobs.daily_sales_kpis(spark, small).collect()}
+    per = defaultdict(lambda: {"orders": set(), "lines": 0, "cust": set(), "rev": None, "earn": 0})
+    for r in fact.select("checkout_date", "order_id", "customer_sk", "revenue_usd", "is_revenue_generating").collect():
+        d = per[r[0]]
+        if r[1] is not None:
+            d["orders"].add(r[1])
+        d["lines"] += 1
+        if r[2] is not None:
+            d["cust"].add(r[2])
+        if r[3] is not None:
+            d["rev"] = (d["rev"] or 0.0) + r[3]
+        d["earn"] += bool(r[4])
+    assert set(got) == set(per)
+    for day, d in per.items():
+        g = got[day]
+        assert (g["orders"], g["lines"], g["customers"]) == (len(d["orders"]), d["lines"], len(d["cust"]))
+        if d["rev"] is None:
+            assert g["revenue_usd"] is None
+        else:
+            assert abs(g["revenue_usd"] - d["rev"]) <= 1e-6 * max(1.0, abs(d["rev"]))
+            if d["orders"]:
+                assert abs(g["avg_order_value_usd"] - d["rev"] / len(d["orders"])) <= 1e-6 * max(1.0, abs(d["rev"]))
+        assert abs(g["revenue_line_share"] - d["earn"] / d["lines"]) <= 1e-12
