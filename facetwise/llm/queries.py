@@ -11,6 +11,7 @@ from facetwise.llm.ngram_join import Similarity, link_documents
 from facetwise.llm.packing import pack_documents
 from facetwise.llm.piece_bpe import encode_documents
 from facetwise.llm.quality_rules import judge_documents
+from facetwise.llm.sharding import shard_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,16 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes."""
+    return shard_documents(_table(spark, folder, "documents"), shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
