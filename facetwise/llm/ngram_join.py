@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from facetwise.llm.tables import Stage, components, prepare
 from facetwise.llm.text import mix, shingle_hashes, word_hashes
+from facetwise.operators.joins import broadcast_if_small
 
 SKETCH_WORDS = 8  # 64-bit words of a parity sketch
 PIVOT_SALTS = 16  # tasks over which the comparisons with one pivot are spread
@@ -152,17 +153,38 @@ def _compare(rule: Similarity):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _plausible(pairs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
+    """Leave out pairs (a, b) whose sizes or sketches prove them too different."""
+    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
+    apart = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in sketch)
+    bound = f"(x.n + y.n) * {rule.den - rule.num} div {rule.den + rule.num}"
+    return (
+        pairs.join(classes.alias("x"), F.expr("a = x.key"))
+        .join(classes.alias("y"), F.expr("b = y.key"))
+        .filter(f"abs(x.n - y.n) <= {bound} AND {apart} <= {bound}")
+        .select("a", "b")
+    )
+
+
+def _verified(stage: Stage, pairs: DataFrame, rows: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
     """Those of the pairs (a, b) that link.  Every text travels once per pair as ``b`` and
     once per group of pairs as ``a``; one pair is held in memory at a time."""
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    wanted = stage.write(classes.select("key", "doc_id").join(keys, "key", "left_semi"))
+    texts = stage.write(
+        rows.alias("r")
+        .join(broadcast_if_small(wanted).alias("w"), F.expr("r.key = w.key AND r.doc_id <=> w.doc_id"))
+        .select("r.key", "r.text")
+        .dropDuplicates(["key"])
+    )
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(PIVOT_SALTS)))
     own = salted.select("a", "salt").distinct().join(texts, F.col("a") == F.col("key"))
     others = salted.join(texts, F.col("b") == F.col("key"))
-    rows = own.select("a", "salt", F.lit(None).cast("long").alias("b"), "text").union(
+    together = own.select("a", "salt", F.lit(None).cast("long").alias("b"), "text").union(
         others.select("a", "salt", "b", "text")
     )
     return (
-        rows.repartition("a", "salt")
+        together.repartition("a", "salt")
         .sortWithinPartitions("a", "salt", F.col("b").asc_nulls_first())
         .select("a", "b", "text")
         .mapInArrow(_compare(rule), "a long, b long")
@@ -185,8 +207,10 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)
     info = stage.write(rows.mapInArrow(_describe(rule), schema))
-    classes = info.filter("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch]
+    classes = stage.write(
+        info.filter("n_shingles > 0")
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
     )
 
     # Signature buckets that hold different texts.
@@ -195,13 +219,6 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
     met = stage.write(
         signed.withColumn("mixed", F.expr(spread)).filter("mixed").select("signature", "key").distinct()
     )
-    wanted = classes.join(met.select("key").distinct(), "key", "left_semi").select("key", "doc_id")
-    texts = stage.write(
-        rows.alias("r")
-        .join(wanted.alias("w"), F.expr("r.key = w.key AND r.doc_id <=> w.doc_id"))
-        .select("r.key", "r.text")
-        .dropDuplicates(["key"])
-    )
 
     # An edited copy misses the buckets that its edits touch, so the member met most often
     # in a bucket's group is the text that the others vary: compare each member with it.
@@ -214,37 +231,26 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
         .select("signature", "top.a")
     )
     tried = stage.write(met.join(pivots, "signature").filter("a <> key").select("a", F.col("key").alias("b")).distinct())
-    links = stage.write(_verified(tried, texts, rule))
+    near = stage.write(_plausible(tried, classes, rule))
+    links = stage.write(_verified(stage, near, rows, classes, rule))
     groups = components(stage, links)
 
-    # Buckets still holding several groups: compare members of different groups, leaving
-    # out pairs whose sketches prove them too different.
-    tagged = (
-        met.join(groups, met["key"] == groups["node"], "left")
-        .select("signature", "key", F.coalesce("root", "key").alias("root"))
+    # Buckets still holding several groups: compare members of different groups.
+    tagged = met.join(groups, met["key"] == groups["node"], "left").select(
+        "signature", "key", F.coalesce("root", "key").alias("root")
     )
     split = tagged.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo <> hi")
-    open_rows = stage.write(
-        tagged.join(split.select("signature"), "signature", "left_semi").join(classes.drop("doc_id"), "key")
-    )
-    apart = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in sketch)
-    bound = f"(x.n + y.n) * {rule.den - rule.num} div {rule.den + rule.num}"
+    left = stage.write(tagged.join(split.select("signature"), "signature", "left_semi"))
     rest = (
-        open_rows.alias("x")
-        .join(
-            open_rows.alias("y"),
-            F.expr(
-                f"x.signature = y.signature AND x.key < y.key AND x.root <> y.root"
-                f" AND abs(x.n - y.n) <= {bound} AND {apart} <= {bound}"
-            ),
-        )
+        left.alias("x")
+        .join(left.alias("y"), F.expr("x.signature = y.signature AND x.key < y.key AND x.root <> y.root"))
         .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .distinct()
     )
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stage.write(rest.join(done, ["a", "b"], "left_anti"))
+    rest = stage.write(_plausible(rest.join(done, ["a", "b"], "left_anti"), classes, rule))
     if not rest.isEmpty():
-        more = _verified(rest, texts, rule)
+        more = _verified(stage, rest, rows, classes, rule)
         groups = components(stage, links.union(more))
 
     rooted = (

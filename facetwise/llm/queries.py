@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.llm.ngram_join import Similarity, link_documents
@@ -12,6 +12,7 @@ from facetwise.llm.packing import pack_documents
 from facetwise.llm.piece_bpe import encode_documents
 from facetwise.llm.quality_rules import judge_documents
 from facetwise.llm.sharding import shard_documents
+from facetwise.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,21 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _fold(remainder: int) -> Column:
+    """Whether a document belongs to the fifth of them held out from learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").filter(~_fold(0))
+    scored = score_toxicity(documents, train_toxicity(documents.filter(~_fold(0)), labels))
+    return scored.select(
+        "doc_id",
+        _fold(0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
