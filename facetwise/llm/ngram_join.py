@@ -10,7 +10,7 @@ meet in a signature bucket and no similar pair is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -191,30 +191,20 @@ def _verified(stage: Stage, pairs: DataFrame, rows: DataFrame, classes: DataFram
     )
 
 
-def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Group documents whose n-gram sets link, directly or through others.
+def group_similar(
+    stage: Stage,
+    signed: DataFrame,
+    rows: DataFrame,
+    classes: DataFrame,
+    rule: Similarity,
+    plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> DataFrame:
+    """Groups (node, root) of texts that link, from their signatures.
 
-    Returns one row per input row: doc_id, n_shingles (size of its set) and component_id,
-    the smallest doc_id reachable by links, its own included.  A NULL, empty or blank text
-    has an empty set and links with nothing, not even with another empty one.  Repeated
-    rows and equal texts link with each other.  A NULL doc_id stays NULL and is never a
-    component_id unless the whole component has none.  Other columns are ignored.
+    ``signed`` holds (signature, key); texts sharing a signature are compared.  ``rows`` holds
+    (doc_id, key, text) and ``classes`` one (key, doc_id) per distinct text, so that copies are
+    compared once.  ``plausible`` may leave out pairs that cannot link.
     """
-    spark = prepare(documents.sparkSession)
-    stage = Stage(spark, "ngram-join")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("text"))
-
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)
-    info = stage.write(rows.mapInArrow(_describe(rule), schema))
-    classes = stage.write(
-        info.filter("n_shingles > 0")
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
-    )
-
-    # Signature buckets that hold different texts.
-    signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
     spread = "min(key) OVER (PARTITION BY signature) <> max(key) OVER (PARTITION BY signature)"
     met = stage.write(
         signed.withColumn("mixed", F.expr(spread)).filter("mixed").select("signature", "key").distinct()
@@ -231,7 +221,7 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
         .select("signature", "top.a")
     )
     tried = stage.write(met.join(pivots, "signature").filter("a <> key").select("a", F.col("key").alias("b")).distinct())
-    near = stage.write(_plausible(tried, classes, rule))
+    near = stage.write(plausible(tried))
     links = stage.write(_verified(stage, near, rows, classes, rule))
     groups = components(stage, links)
 
@@ -248,10 +238,37 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
         .distinct()
     )
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stage.write(_plausible(rest.join(done, ["a", "b"], "left_anti"), classes, rule))
-    if not rest.isEmpty():
-        more = _verified(stage, rest, rows, classes, rule)
-        groups = components(stage, links.union(more))
+    rest = stage.write(plausible(rest.join(done, ["a", "b"], "left_anti")))
+    if rest.isEmpty():
+        return groups
+    more = _verified(stage, rest, rows, classes, rule)
+    return components(stage, links.union(more))
+
+
+def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Group documents whose n-gram sets link, directly or through others.
+
+    Returns one row per input row: doc_id, n_shingles (size of its set) and component_id,
+    the smallest doc_id reachable by links, its own included.  A NULL, empty or blank text
+    has an empty set and links with nothing, not even with another empty one.  Repeated
+    rows and equal texts link with each other.  A NULL doc_id stays NULL and is never a
+    component_id unless the whole component has none.  Other columns are ignored.
+    """
+    spark = prepare(documents.sparkSession)
+    stage = Stage(spark, "ngram-join")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("text"))
+
+    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
+    schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)
+    info = stage.write(rows.mapInArrow(_describe(rule), schema))
+    classes = stage.write(
+        info.filter("n_shingles > 0")
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
+    )
+
+    signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
+    groups = group_similar(stage, signed, rows, classes, rule, lambda pairs: _plausible(pairs, classes, rule))
 
     rooted = (
         info.filter("n_shingles > 0")

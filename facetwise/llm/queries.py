@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from facetwise.llm.ngram_join import Similarity, link_documents
 from facetwise.llm.packing import pack_documents
+from facetwise.llm.paragraph_dedup import repeated_paragraphs
 from facetwise.llm.piece_bpe import encode_documents
 from facetwise.llm.quality_rules import judge_documents
 from facetwise.llm.sharding import shard_documents
@@ -99,3 +100,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that repeats one kept in an earlier document or line."""
+    return repeated_paragraphs(_table(spark, folder, "documents")).drop("text_key")
