@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.llm.class_lm import score_documents, train_class_model
+from facetwise.llm.html_text import extract_text, train_labeller
 from facetwise.llm.ngram_join import Similarity, link_documents
 from facetwise.llm.packing import pack_documents
 from facetwise.llm.paragraph_dedup import repeated_paragraphs
@@ -105,3 +107,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that repeats one kept in an earlier document or line."""
     return repeated_paragraphs(_table(spark, folder, "documents")).drop("text_key")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a class-based bigram model learned from
+    four fifths of them, beside that under word frequencies alone."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train_class_model(documents.filter(~_fold(1)))
+    return score_documents(documents, model).select(
+        "doc_id",
+        _fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return extract_text(pages, train_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
