@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from facetwise.llm.class_lm import score_documents, train_class_model
 from facetwise.llm.html_text import extract_text, train_labeller
 from facetwise.llm.ngram_join import Similarity, link_documents
+from facetwise.llm.nn_descent import nearest_neighbours
 from facetwise.llm.packing import pack_documents
 from facetwise.llm.paragraph_dedup import repeated_paragraphs
 from facetwise.llm.piece_bpe import encode_documents
@@ -129,3 +130,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, folder, "pages")
     return extract_text(pages, train_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one by inner product."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
