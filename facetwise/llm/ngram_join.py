@@ -245,15 +245,8 @@ def group_similar(
     return components(stage, links.union(more))
 
 
-def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Group documents whose n-gram sets link, directly or through others.
-
-    Returns one row per input row: doc_id, n_shingles (size of its set) and component_id,
-    the smallest doc_id reachable by links, its own included.  A NULL, empty or blank text
-    has an empty set and links with nothing, not even with another empty one.  Repeated
-    rows and equal texts link with each other.  A NULL doc_id stays NULL and is never a
-    component_id unless the whole component has none.  Other columns are ignored.
-    """
+def _rooted(documents: DataFrame, rule: Similarity) -> DataFrame:
+    """(doc_id, text_key, n_shingles, root) of every row; the root of an empty set is NULL."""
     spark = prepare(documents.sparkSession)
     stage = Stage(spark, "ngram-join")
     rows = documents.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("text"))
@@ -266,15 +259,46 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
     )
-
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
     groups = group_similar(stage, signed, rows, classes, rule, lambda pairs: _plausible(pairs, classes, rule))
+    return info.join(groups, info["key"] == groups["node"], "left").select(
+        "doc_id",
+        F.col("key").alias("text_key"),
+        "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"),
+    )
 
-    rooted = (
-        info.filter("n_shingles > 0")
-        .join(groups, info["key"] == groups["node"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "key").alias("root"))
+
+def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Group documents whose n-gram sets link, directly or through others.
+
+    Returns one row per input row: doc_id, n_shingles (size of its set) and component_id,
+    the smallest doc_id reachable by links, its own included.  A NULL, empty or blank text
+    has an empty set and links with nothing, not even with another empty one.  Repeated
+    rows and equal texts link with each other.  A NULL doc_id stays NULL and is never a
+    component_id unless the whole component has none.  Other columns are ignored.
+    """
+    rooted = _rooted(documents, rule)
+    smallest = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    return rooted.join(smallest, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
+    )
+
+
+def keep_one_per_group(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """The documents, in all their columns, with one row of each group of linked ones: that
+    with the smallest doc_id (NULL last).  Texts without words stay, each row of them."""
+    stage = Stage(prepare(documents.sparkSession), "ngram-keep")
+    own = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key").alias("own")
+    rows = stage.write(
+        _rooted(documents, rule).filter("root IS NOT NULL").groupBy("root", own).agg(F.count("*").alias("copies"))
     )
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    empty = info.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("doc_id", "n_shingles", "component_id").union(empty)
+    first = rows.groupBy("root").agg(F.min("own").alias("first"))
+    judged = rows.join(first, "root").select("own.doc_id", "own.text_key", "copies", (F.col("own") == F.col("first")).alias("kept"))
+    judged = stage.write(judged.filter("NOT kept OR copies > 1"))
+    same = F.expr("d.doc_id <=> j.doc_id AND xxhash64(d.text) = j.text_key")
+    gone = judged.filter("NOT kept")
+    repeated = broadcast_if_small(judged.filter("kept")).alias("j")
+    rest = documents.alias("d").join(broadcast_if_small(gone).alias("j"), same, "left_anti")
+    once = rest.alias("d").join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.alias("d").join(repeated, same, "left_anti").unionByName(once)

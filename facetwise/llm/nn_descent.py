@@ -234,7 +234,7 @@ def search_graph(stage: Stage, graph: DataFrame, codes: DataFrame, queries: Data
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query, count: int = 20, neighbours: int = 32, beam: int = 64
+    vectors: DataFrame, is_query, count: int = 20, neighbours: int = 48, beam: int = 80
 ) -> DataFrame:
     """The ``count`` nearest other rows of every row that satisfies ``is_query``.
 
