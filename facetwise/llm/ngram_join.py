@@ -96,7 +96,8 @@ def parity_sketch(members: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _describe(rule: Similarity):
+def describe_sets(rule: Similarity):
+    """Set size and sketch of each text, for rows (doc_id, key, text)."""
     names = ["doc_id", "key", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,30 +154,29 @@ def _compare(rule: Similarity):
     return run
 
 
-def _plausible(pairs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
-    """Leave out pairs (a, b) whose sizes or sketches prove them too different."""
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    apart = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in sketch)
+def _possible(rule: Similarity) -> str:
+    """Condition under which the sizes and sketches of x and y leave a link possible."""
+    apart = " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS))
     bound = f"(x.n + y.n) * {rule.den - rule.num} div {rule.den + rule.num}"
-    return (
-        pairs.join(classes.alias("x"), F.expr("a = x.key"))
-        .join(classes.alias("y"), F.expr("b = y.key"))
-        .filter(f"abs(x.n - y.n) <= {bound} AND {apart} <= {bound}")
-        .select("a", "b")
-    )
+    return f"abs(x.n - y.n) <= {bound} AND {apart} <= {bound}"
 
 
-def _verified(stage: Stage, pairs: DataFrame, rows: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the pairs (a, b) that link.  Every text travels once per pair as ``b`` and
-    once per group of pairs as ``a``; one pair is held in memory at a time."""
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+def texts_of(stage: Stage, keys: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """(key, text) of the distinct texts named by ``keys``, read from one of their rows each."""
     wanted = stage.write(classes.select("key", "doc_id").join(keys, "key", "left_semi"))
-    texts = stage.write(
+    return stage.write(
         rows.alias("r")
         .join(broadcast_if_small(wanted).alias("w"), F.expr("r.key = w.key AND r.doc_id <=> w.doc_id"))
         .select("r.key", "r.text")
         .dropDuplicates(["key"])
     )
+
+
+def _verified(stage: Stage, pairs: DataFrame, rows: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
+    """Those of the pairs (a, b) that link.  Every text travels once per pair as ``b`` and
+    once per group of pairs as ``a``; one pair is held in memory at a time."""
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    texts = texts_of(stage, keys, rows, classes)
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(PIVOT_SALTS)))
     own = salted.select("a", "salt").distinct().join(texts, F.col("a") == F.col("key"))
     others = salted.join(texts, F.col("b") == F.col("key"))
@@ -197,48 +197,54 @@ def group_similar(
     rows: DataFrame,
     classes: DataFrame,
     rule: Similarity,
-    plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    describe: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Groups (node, root) of texts that link, from their signatures.
 
     ``signed`` holds (signature, key); texts sharing a signature are compared.  ``rows`` holds
-    (doc_id, key, text) and ``classes`` one (key, doc_id) per distinct text, so that copies are
-    compared once.  ``plausible`` may leave out pairs that cannot link.
+    (doc_id, key, text) and ``classes`` one (key, doc_id) per distinct text, so that copies
+    are compared once.  ``describe`` gives the set size and sketch (key, n, s0, ...) of at least
+    the keys that it is handed; pairs that these prove too different are never read.
     """
     spread = "min(key) OVER (PARTITION BY signature) <> max(key) OVER (PARTITION BY signature)"
     met = stage.write(
         signed.withColumn("mixed", F.expr(spread)).filter("mixed").select("signature", "key").distinct()
     )
+    met = stage.write(met.join(describe(met.select("key").distinct()), "key"))
+    possible = _possible(rule)
+    about = [c for c in met.columns if c not in ("signature", "key")]
 
     # An edited copy misses the buckets that its edits touch, so the member met most often
     # in a bucket's group is the text that the others vary: compare each member with it.
     sizes = met.groupBy("signature").agg(F.count("*").alias("size"))
-    central = met.join(sizes, "signature").groupBy("key").agg(F.sum("size").alias("weight"))
+    central = met.select("signature", "key").join(sizes, "signature").groupBy("key").agg(F.sum("size").alias("weight"))
     pivots = (
         met.join(central, "key")
         .groupBy("signature")
-        .agg(F.max(F.struct("weight", F.col("key").alias("a"))).alias("top"))
-        .select("signature", "top.a")
+        .agg(F.max(F.struct("weight", "key", *about)).alias("top"))
+        .select("signature", "top.*")
+    )
+    tried = stage.write(
+        met.alias("x")
+        .join(pivots.alias("y"), F.expr(f"x.signature = y.signature AND x.key <> y.key AND {possible}"))
+        .select(F.col("y.key").alias("a"), F.col("x.key").alias("b"))
+        .distinct()
     )
-    tried = stage.write(met.join(pivots, "signature").filter("a <> key").select("a", F.col("key").alias("b")).distinct())
-    near = stage.write(plausible(tried))
-    links = stage.write(_verified(stage, near, rows, classes, rule))
+    links = stage.write(_verified(stage, tried, rows, classes, rule))
     groups = components(stage, links)
 
     # Buckets still holding several groups: compare members of different groups.
-    tagged = met.join(groups, met["key"] == groups["node"], "left").select(
-        "signature", "key", F.coalesce("root", "key").alias("root")
-    )
+    tagged = met.join(groups, met["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     split = tagged.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo <> hi")
-    left = stage.write(tagged.join(split.select("signature"), "signature", "left_semi"))
+    left = tagged.drop("node").join(split.select("signature"), "signature", "left_semi")
     rest = (
         left.alias("x")
-        .join(left.alias("y"), F.expr("x.signature = y.signature AND x.key < y.key AND x.root <> y.root"))
+        .join(left.alias("y"), F.expr(f"x.signature = y.signature AND x.key < y.key AND x.root <> y.root AND {possible}"))
         .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .distinct()
     )
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stage.write(plausible(rest.join(done, ["a", "b"], "left_anti")))
+    rest = stage.write(rest.join(done, ["a", "b"], "left_anti"))
     if rest.isEmpty():
         return groups
     more = _verified(stage, rest, rows, classes, rule)
@@ -253,14 +259,14 @@ def _rooted(documents: DataFrame, rule: Similarity) -> DataFrame:
 
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)
-    info = stage.write(rows.mapInArrow(_describe(rule), schema))
+    info = stage.write(rows.mapInArrow(describe_sets(rule), schema))
     classes = stage.write(
         info.filter("n_shingles > 0")
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
     )
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
-    groups = group_similar(stage, signed, rows, classes, rule, lambda pairs: _plausible(pairs, classes, rule))
+    groups = group_similar(stage, signed, rows, classes, rule, lambda _: classes.drop("doc_id"))
     return info.join(groups, info["key"] == groups["node"], "left").select(
         "doc_id",
         F.col("key").alias("text_key"),

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.llm.ngram_join import Similarity, group_similar, ngram_set
+from facetwise.llm.ngram_join import SKETCH_WORDS, Similarity, describe_sets, group_similar, texts_of
 from facetwise.llm.tables import Stage, prepare
-from facetwise.llm.text import mix
+from facetwise.llm.text import mix, shingle_hashes, word_bounds, word_hashes
 
 RECALL = 0.999  # share of pairs at the threshold that must share a band
 BAND_ROWS = 4
-_BLOCK = 1 << 14  # shingles hashed at once
+_BLOCK = 1 << 15  # shingles hashed at once
 
 
 def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -28,16 +28,26 @@ def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL)
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
-def band_keys(members: np.ndarray, bands: int, rows: int = BAND_ROWS) -> np.ndarray:
-    """One hash per band of a set's MinHash signature."""
-    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
-    least = np.full(bands * rows, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(members), _BLOCK):
-        block = members[at : at + _BLOCK, None] * factors
-        np.minimum(least, (block ^ (block >> np.uint64(32))).min(axis=0), out=least)
-    total = np.arange(bands, dtype=np.uint64)
-    for column in least.reshape(bands, rows).T:
-        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + column)
+def band_keys(texts: list[bytes], words: int, bands: int, rows: int = BAND_ROWS) -> np.ndarray:
+    """One hash per band of the MinHash signature of each text, all texts hashed together.
+
+    Every text must hold at least ``words`` words."""
+    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    joined = b"\n".join(texts)
+    starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+    owner = np.searchsorted(starts, word_bounds(joined)[0], side="right") - 1
+    shingles = shingle_hashes(word_hashes(joined), words)
+    whole = owner[: len(shingles)] == owner[words - 1 :]
+    shingles, owner = (shingles[whole] >> np.uint64(32)).astype(np.uint32), owner[: len(shingles)][whole]
+    least = np.full((len(texts), bands * rows), np.iinfo(np.uint32).max, dtype=np.uint32)
+    for at in range(0, len(shingles), _BLOCK):
+        part = owner[at : at + _BLOCK]
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        lows = np.minimum.reduceat(shingles[at : at + _BLOCK, None] * factors, first, axis=0)
+        least[part[first]] = np.minimum(least[part[first]], lows)
+    total = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
+    for column in range(rows):
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + least[:, column::rows])
     return total
 
 
@@ -47,18 +57,14 @@ def _sign(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies met in this task need no second signature
         for batch in batches:
-            keys, found = [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if key in seen:
-                    continue
-                if len(seen) >= 1_000_000:
-                    seen.clear()
-                seen.add(key)
-                found.append(band_keys(ngram_set(text.as_py(), rule.words), bands))
-                keys.append(np.full(bands, key, dtype=np.int64))
-            if found:
-                columns = [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys))]
-                yield pa.RecordBatch.from_arrays(columns, names=["signature", "key"])
+            new = {k: t for k, t in zip(*(c.to_pylist() for c in batch.columns)) if k not in seen}
+            if len(seen) >= 1_000_000:
+                seen.clear()
+            seen.update(new)
+            if new:
+                found = band_keys(list(new.values()), rule.words, bands).ravel()
+                keys = np.repeat(np.array(list(new), dtype=np.int64), bands)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys)], names=["signature", "key"])
 
     return run
 
@@ -70,19 +76,27 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
     Returns doc_id, text_key (xxhash64 of the document's text), line (from 0), n_words,
     kept_doc_id and kept_line.  The first paragraph by (doc_id, line) of every group is kept.
     NULL and empty texts have no paragraphs; repeated rows count as one document, and rows
-    with equal doc_id but other texts as different ones.
+    with equal doc_id but other texts as different ones.  ``min_words`` is at least the
+    shingle length.
     """
     spark = prepare(documents.sparkSession)
     stage = Stage(spark, "paragraphs")
     lines = documents.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     ).withColumn("n_words", F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")))
-    lines = lines.filter(F.col("n_words") >= min_words).withColumn("key", F.xxhash64("text"))
+    lines = lines.filter(F.col("n_words") >= max(min_words, rule.words)).withColumn("key", F.xxhash64("text"))
     places = stage.write(lines.select("doc_id", "text_key", "line", "n_words", "key"))
     rows = lines.select("doc_id", "key", F.col("text").cast("binary").alias("text"))
     classes = stage.write(places.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
-    groups = group_similar(stage, signed, rows, classes, rule)
+
+    def describe(keys: DataFrame) -> DataFrame:
+        texts = texts_of(stage, keys, rows, classes).select(F.lit(None).cast("long").alias("doc_id"), "key", "text")
+        sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
+        schema = "doc_id long, key long, n long, " + ", ".join(f"{s} long" for s in sketch)
+        return texts.mapInArrow(describe_sets(rule), schema).drop("doc_id")
+
+    groups = group_similar(stage, signed, rows, classes, rule, describe)
 
     place = F.struct("doc_id", "text_key", "line")
     members = places.join(groups, places["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))

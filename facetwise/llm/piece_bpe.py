@@ -13,15 +13,15 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.llm.tables import prepare
 
-CACHED_WORDS = 400_000  # words that one Python worker remembers
+CACHED_WORDS = 800_000  # words that one Python worker remembers
 MARK = "▁"  # stands for a space inside pieces
 
 
@@ -92,7 +92,7 @@ class PieceModel:
             own = self.merge(word)
             if own != ids[2:]:
                 own = ids[2:]
-            self.known[word] = np.array(own, dtype="<u4").tobytes(), b"".join(map(self.surface.__getitem__, own))
+            self.known[word] = pack(f"<{len(own)}I", *own), b"".join(map(self.surface.__getitem__, own))
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """(ids with begin and end id, decoded text in UTF-8)."""
