@@ -63,7 +63,14 @@ def sample_by_stratum(df: DataFrame, stratum: str, fractions: float | dict, seed
         frac = F.coalesce(F.try_element_at(literal_map(named), F.col(stratum)), F.lit(default)) if named else F.lit(default)
     else:
         frac = F.lit(float(fractions))
-    return df.where(F.rand(seed) < frac)
+    # The draw depends on the row itself and, among equal rows, on its number, so it does
+    # not change with the layout of the files or the number of tasks.
+    row = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
+    drawn = df.withColumn("_row", row).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    )
+    draw = F.pmod(F.xxhash64("_row", "_copy"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return drawn.where(draw < frac).drop("_row", "_copy")
 
 
 # ---------------------------------------------------------------- customer segments
@@ -136,6 +143,8 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
         assigned = nxt.drop("segment").withColumnRenamed("next", "segment")
         if changed == 0 and len(means) == len(centers):
             break
+    else:
+        raise RuntimeError(f"segments still change after {max_rounds} rounds")
     return assigned.select("customer_key", F.col("segment").cast("bigint").alias("segment"), *cols)
 
 
@@ -157,7 +166,7 @@ def first_orders(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
             F.max("has_email").alias("email"),
         )
     )
-    first = orders.groupBy("customer_sk").agg(F.min(F.struct("ts", "order_id")).alias("f"))
+    first = orders.groupBy("customer_sk").agg(F.min(F.struct(F.col("ts").isNull().alias("undated"), "ts", "order_id")).alias("f"))
     later = (
         orders.join(first, "customer_sk")
         .where((F.col("order_id") != F.col("f.order_id")) & (F.col("ts") >= F.col("f.ts")))
@@ -227,7 +236,7 @@ def daily_revenue_forecast(fact_with_store: DataFrame, horizon_days: int = 28, w
     by_weekday = recent.groupBy("store_id", F.dayofweek("checkout_date").alias("weekday")).agg(
         (F.sum("revenue") / F.lit(weeks)).alias("forecast_revenue_usd"), F.count(F.lit(1)).alias("history_days")
     )
-    stores = recent.select("store_id").distinct()
+    stores = daily.select("store_id").distinct()  # a store that stopped selling is forecast at 0
     future = stores.select(
         "store_id", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead")
     ).select("store_id", F.date_add(F.lit(last_day), F.col("ahead")).alias("forecast_date"))
@@ -328,13 +337,13 @@ def identity_nodes(events: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node text of each node's component, by min-label propagation with
     pointer jumping.  Every round is a join and a partially aggregated group-by;
     the lineage is cut with checkpoint() each round."""
     e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever decrease, so this ends
         proposals = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         merged = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
@@ -344,8 +353,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def customer_identity_components(events: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from facetwise.functions import classify, codes, keys, parsing
 from facetwise.operators import dimensions as dims
 from facetwise.operators import analytics, facts, reports, staging
 from facetwise.plans.warehouse import (
-    ORDER_ITEM_NATURAL_KEY,
     Warehouse,
     build_dimensions,
     build_staging,
@@ -455,7 +454,7 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     build_dimensions(wh, lines, rebuilt.stg_products)
     high_water = sinks.latest_day(spark, wh.path("fact_sale"))
     delta = fact_rows(wh, facts.select_increment(lines, high_water, 0))
-    sinks.upsert_by_key(spark, wh.path("fact_sale"), delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk", ORDER_ITEM_NATURAL_KEY)
+    sinks.upsert_by_key(spark, wh.path("fact_sale"), delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk")
     return wh.table("fact_sale")
 
 
@@ -591,47 +590,68 @@ def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _event_files(folder: str, *names: str) -> str:
-    """A glob naming the delivery's event tables; the stream reads them in name
-    order, one table per micro-batch."""
+    """A glob naming event tables of a delivery."""
     return f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet"
 
 
+def _deliver(folder: str, stream) -> None:
+    """Run a stream over the main delivery, stopping and restarting it after its first
+    micro-batch, and then over the next delivery once that has arrived."""
+    main = _event_files(folder, "raw_events")
+    stream(main, once=True)
+    stream(main)
+    stream(_event_files(folder, "raw_events", "raw_events_next"))
+
+
 def stream_checkout_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Both deliveries as a stream; the job is stopped after its first micro-batch
-    and restarted from its checkpoint, then the sink is read back."""
+    """Located checkout lines of both deliveries, appended as their files arrive."""
     src = sources(spark, folder)
     work = new_work_dir(spark, "stream-lines")
-    args = (spark, _event_files(folder, *BOTH_DELIVERIES), src.ip_locations(), f"{work}/sink", f"{work}/checkpoint")
-    streams.stream_checkout_lines(*args, once=True)
-    streams.stream_checkout_lines(*args)
+    _deliver(
+        folder,
+        lambda files, once=False: streams.stream_checkout_lines(
+            spark, files, src.ip_locations(), f"{work}/sink", f"{work}/checkpoint", once=once
+        ),
+    )
     return streams.read_checkout_lines(spark, f"{work}/sink")
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revenue per currency over both deliveries, kept current as files arrive."""
     src = sources(spark, folder)
     work = new_work_dir(spark, "stream-hourly")
-    args = (spark, _event_files(folder, *BOTH_DELIVERIES), src.ip_locations(), src.exchange_rates(),
-            f"{work}/sink", f"{work}/checkpoint")
-    streams.stream_hourly_revenue(*args, once=True)
-    streams.stream_hourly_revenue(*args)
+    _deliver(
+        folder,
+        lambda files, once=False: streams.stream_hourly_revenue(
+            spark, files, src.ip_locations(), src.exchange_rates(), f"{work}/sink", f"{work}/checkpoint", once=once
+        ),
+    )
     return streams.read_hourly_revenue(spark, f"{work}/sink")
 
 
 def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Browsing sessions over both deliveries, whatever the order in which events arrive."""
     configure(spark)
     work = new_work_dir(spark, "stream-sessions")
-    args = (spark, _event_files(folder, *BOTH_DELIVERIES), f"{work}/sink", f"{work}/checkpoint")
-    streams.stream_session_windows(*args, once=True)
-    streams.stream_session_windows(*args)
+    _deliver(
+        folder,
+        lambda files, once=False: streams.stream_session_windows(
+            spark, files, f"{work}/sink", f"{work}/checkpoint", once=once
+        ),
+    )
     return streams.read_sessions(spark, f"{work}/sink")
 
 
 def stream_order_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The first arriving checkout row of every order in both deliveries."""
     configure(spark)
     work = new_work_dir(spark, "stream-orders")
-    args = (spark, _event_files(folder, *BOTH_DELIVERIES), f"{work}/sink", f"{work}/checkpoint")
-    streams.stream_order_dedupe(*args, once=True)
-    streams.stream_order_dedupe(*args)
+    _deliver(
+        folder,
+        lambda files, once=False: streams.stream_order_dedupe(
+            spark, files, f"{work}/sink", f"{work}/checkpoint", once=once
+        ),
+    )
     return streams.read_emitted_orders(spark, f"{work}/sink")
 
 

@@ -21,6 +21,7 @@ from facetwise.config import WarehouseConfig
 from facetwise.functions import dates
 from facetwise.operators import dimensions as dims
 from facetwise.operators import facts, staging
+from facetwise.operators.joins import BROADCAST_ROW_LIMIT
 from facetwise.schemas import FACT_COLUMNS
 from facetwise.session import configure
 from facetwise.sources import sinks
@@ -33,7 +34,6 @@ SORTED_DIMENSIONS = {
     "dim_store": ["store_id"],
     "dim_location": ["country", "city"],
 }
-ORDER_ITEM_NATURAL_KEY = ["order_id", "product_id", "option_id", "value_id"]
 
 
 @dataclass
@@ -56,7 +56,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name == "fact_sale":
             return sinks.read_partitioned(self.spark, self.path(name), FACT_COLUMNS)
-        return self.spark.read.parquet(self.path(name))
+        return sinks.read_table(self.spark, self.path(name))
 
     def row_counts(self) -> DataFrame:
         rows = [(name, self.table(name).count()) for name in STORED_TABLES]
@@ -147,11 +147,13 @@ def load_fact(wh: Warehouse, lines: DataFrame, lookback_days: int | None = None)
     sinks.resume_pending(spark, fact_path, wh.fact_loads, FACT_COLUMNS)
     high_water = sinks.latest_day(spark, fact_path)
     if high_water is None:
-        sinks.write_partitioned(fact_rows(wh, lines), fact_path, rebalance=False)
+        # Lines are clustered by day; joins that shuffle scatter them, so cluster again.
+        scattered = any(wh.table(t).count() > BROADCAST_ROW_LIMIT for t in ("dim_products", "dim_store"))
+        sinks.write_partitioned(fact_rows(wh, lines), fact_path, rebalance=scattered)
         return None
     delta = fact_rows(wh, facts.select_increment(lines, high_water, lookback))
     return sinks.upsert_by_key(
-        spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk", ORDER_ITEM_NATURAL_KEY
+        spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk"
     )
 
 
@@ -181,7 +183,7 @@ def stage_increment(wh: Warehouse, lines: DataFrame, lookback_days: int = 0) ->
     high_water = sinks.latest_day(wh.spark, fact_path)
     delta = fact_rows(wh, facts.select_increment(lines, high_water, lookback_days))
     return sinks.stage_merge(
-        wh.spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk", ORDER_ITEM_NATURAL_KEY
+        wh.spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk"
     )
 
 

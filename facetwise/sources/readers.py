@@ -29,10 +29,10 @@ def _strip_nullability(dt: T.DataType) -> T.DataType:
 def check_file_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Raise if a stored column has another type than the declared one.
 
-    Only the file footer is read.  Columns missing from the file read as NULL, as
+    The footers of all part files are read, in a distributed job, and must agree.  Columns missing from the file read as NULL, as
     Spark does for any declared column the file lacks.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", "true").parquet(path).schema}
     for field in declared:
         if field.name in stored:
             have = _strip_nullability(stored[field.name])

@@ -19,35 +19,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise import storage
-from facetwise.operators.joins import broadcast_if_small
+from facetwise.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 PARTITION_COLUMN = "checkout_date"
 
 
 # ---------------------------------------------------------------- whole tables
 
+def _next_version(path: str) -> tuple[str, str]:
+    """Folder name prefix of versions of a table that wait to replace it."""
+    name = path.rstrip("/").rsplit("/", 1)
+    return name[0], f"_{name[-1]}.next."
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the table lies: at ``path``, or in the finished next version when a
+    replacement was interrupted between its two moves."""
+    if storage.exists(spark, path):
+        return path
+    for version in reversed(storage.siblings(spark, path, _next_version(path)[1])):
+        if storage.exists(spark, f"{version}/_SUCCESS"):
+            return version
+    return path
+
+
 def write_table(df: DataFrame, path: str, staging_root: str, sort_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df``; returns the table read back.
 
-    A new table is written in place.  An existing one is replaced from a staged
-    copy, so a build that fails leaves the previous rows readable."""
+    The new version is written once, beside the table, and then takes its place by two
+    folder moves.  A failed write leaves the old table untouched, and a replacement
+    interrupted between the moves is read from the new version and finished by the next
+    run.  Replaced versions move to ``staging_root``."""
     spark = df.sparkSession
+    found = current_path(spark, path)
+    if found != path:
+        storage.rename(spark, found, path)
     out = df.orderBy(*sort_by) if sort_by else df
-    if not storage.exists(spark, path):
-        out.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    out.write.mode("overwrite").parquet(staged)
-    copy = spark.read.parquet(staged)
-    if sort_by:
-        copy = copy.orderBy(*sort_by)
-    copy.write.mode("overwrite").parquet(path)
-    storage.remove_own(spark, staged)
+    folder, prefix = _next_version(path)
+    version = f"{folder}/{prefix}{uuid.uuid4().hex}"
+    out.write.parquet(version)
+    if storage.exists(spark, path):
+        storage.rename(spark, path, f"{staging_root.rstrip('/')}/replaced-{uuid.uuid4().hex}")
+    storage.rename(spark, version, path)
     return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_path(spark, path))
 
 
 # ---------------------------------------------------------------- day-partitioned fact
@@ -155,14 +173,12 @@ def stage_merge(
     work_dir: str,
     columns: list[str],
     key: str,
-    natural_key: list[str],
     load_id: str | None = None,
 ) -> MergeManifest:
     """Compute the merged content of every affected day and stage it.
 
-    Target rows whose key (and natural key, null-safely, against hash collisions)
-    occurs in the delta are removed and every delta row is inserted; NULL keys
-    never match.  Affected days are the delta's days and the days of removed rows,
+    Target rows whose key occurs in the delta are removed and every delta row is inserted;
+    NULL keys never match.  Affected days are the delta's days and the days of removed rows,
     since the key carries no date and an update can move a row to another day."""
     load_id = load_id or uuid.uuid4().hex[:12]
     base = f"{work_dir.rstrip('/')}/{load_id}"
@@ -170,47 +186,33 @@ def stage_merge(
     d = spark.read.parquet(f"{base}/delta").select(*columns)
 
     target_exists = storage.has_data_files(spark, target_path)
-    match_cols = [key] + natural_key
-    delta_keys = broadcast_if_small(d.where(F.col(key).isNotNull()).select(*match_cols).distinct())
-
-    def matches(t: DataFrame):
-        cond = t[key] == delta_keys[key]
-        for c in natural_key:
-            cond = cond & t[c].eqNullSafe(delta_keys[c])
-        return cond
+    keys = d.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
+    delta_keys = broadcast_if_small(keys)
 
     days = {r[0] for r in d.select(PARTITION_COLUMN).distinct().collect()}
     if target_exists:
         target = read_partitioned(spark, target_path, columns)
-        # Days holding a matching key.  Only the key column is read from the whole
-        # table; a rare hash collision just adds a day that is rewritten unchanged.
-        sk_only = broadcast_if_small(d.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct())
-        moved = target.select(key, PARTITION_COLUMN).join(sk_only, F.col(key) == F.col("_k"), "left_semi")
+        # Days holding a matching key: only the key column is read from the whole table.
+        moved = target.select(key, PARTITION_COLUMN).join(delta_keys, F.col(key) == F.col("_k"), "left_semi")
         days |= {r[0] for r in moved.select(PARTITION_COLUMN).distinct().collect()}
         day_list = sorted(days, key=lambda x: (x is None, x))
-        kept = target.where(_day_filter(day_list)).join(delta_keys, matches(target), "left_anti")
+        kept = target.where(_day_filter(day_list)).join(delta_keys, target[key] == F.col("_k"), "left_anti")
         result = kept.unionByName(d)
     else:
         day_list = sorted(days, key=lambda x: (x is None, x))
         result = d
-    # Stored rows are read day by day from their files and the delta comes from
-    # day-clustered lines, so the staged write needs only a local sort.
-    write_partitioned(result, f"{base}/result", rebalance=False)
+    # Rows that a shuffled join has scattered are gathered by day again, so that the number
+    # of files per day stays small.
+    write_partitioned(result, f"{base}/result", rebalance=keys.count() > BROADCAST_ROW_LIMIT)
     present = set()
     if storage.has_data_files(spark, f"{base}/result"):
-        present = {
-            r[0]
-            for r in spark.read.option("basePath", f"{base}/result").parquet(f"{base}/result")
-            .select(F.col(PARTITION_COLUMN).cast("date"))
-            .distinct()
-            .collect()
-        }
+        present = set(storage.partition_values(spark, f"{base}/result", PARTITION_COLUMN))
     manifest = MergeManifest(
         load_id=load_id,
         status="staged",
         staged=f"{base}/result",
         days=[_day_text(x) for x in day_list],
-        empty_days=[_day_text(x) for x in day_list if x not in present],
+        empty_days=[_day_text(x) for x in day_list if _day_text(x) not in present],
     )
     write_manifest(spark, work_dir, manifest)
     return manifest
@@ -229,31 +231,20 @@ def publish_merge(
     columns: list[str],
     only_days: list | None = None,
 ) -> MergeManifest:
-    """Overwrite the affected days from the staged result.  Idempotent, so a load
-    stopped part way is finished by publishing again."""
-    from datetime import date
+    """Put the staged days in place of the affected ones by moving folders.
 
+    A replaced or emptied day moves to the load's ``replaced`` folder.  Publishing again
+    finishes a load that stopped at any point."""
     todo = manifest.days if only_days is None else [d for d in manifest.days if d in only_days]
-    full_days = [d for d in todo if d not in manifest.empty_days]
-    if full_days and storage.has_data_files(spark, manifest.staged):
-        staged = read_partitioned(spark, manifest.staged, columns)
-        wanted = [None if d is None else date.fromisoformat(d) for d in full_days]
-        (
-            staged.where(_day_filter(wanted))
-            .sortWithinPartitions(PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(target_path)
-        )
-    empty_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _schema_without_day(spark, manifest, target_path, columns))
     for day in todo:
-        if day in manifest.empty_days and storage.exists(spark, _partition_folder(target_path, day)):
-            # A day whose rows all moved away keeps no rows: its folder is
-            # overwritten with an empty file instead of being deleted.
-            spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite").parquet(
-                _partition_folder(target_path, day)
-            )
+        live = _partition_folder(target_path, day)
+        staged = _partition_folder(manifest.staged, day)
+        replaced = _partition_folder(f"{work_dir.rstrip('/')}/{manifest.load_id}/replaced", day)
+        ready = storage.exists(spark, staged)
+        if (ready or day in manifest.empty_days) and storage.exists(spark, live) and not storage.exists(spark, replaced):
+            storage.rename(spark, live, replaced)
+        if ready:
+            storage.rename(spark, staged, live)
     manifest.published_days = sorted(set(manifest.published_days) | set(d for d in todo if d is not None))
     if only_days is None:
         manifest.status = "done"
@@ -261,12 +252,6 @@ def publish_merge(
     return manifest
 
 
-def _schema_without_day(spark, manifest, target_path, columns):
-    src = manifest.staged if storage.has_data_files(spark, manifest.staged) else target_path
-    schema = read_partitioned(spark, src, columns).schema
-    return [f for f in schema if f.name != PARTITION_COLUMN]
-
-
 def upsert_by_key(
     spark: SparkSession,
     target_path: str,
@@ -274,16 +259,14 @@ def upsert_by_key(
     work_dir: str,
     columns: list[str],
     key: str = "order_item_sk",
-    natural_key: list[str] | None = None,
 ) -> MergeManifest:
     """Merge ``delta`` into the day-partitioned table at ``target_path`` by key.
 
     A merge that a previous run staged but did not finish is completed first."""
-    natural_key = natural_key or []
     pending = read_manifest(spark, work_dir)
     if pending is not None and pending.status != "done":
         publish_merge(spark, target_path, pending, work_dir, columns)
-    manifest = stage_merge(spark, target_path, delta, work_dir, columns, key, natural_key)
+    manifest = stage_merge(spark, target_path, delta, work_dir, columns, key)
     return publish_merge(spark, target_path, manifest, work_dir, columns)
 
 

@@ -60,3 +60,22 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.write(bytearray(data))
     finally:
         out.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet, creating the folders above it."""
+    fs, jsource = _fs(spark, source)
+    _, jtarget = _fs(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if fs.exists(jtarget) or not fs.rename(jsource, jtarget):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def siblings(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders beside ``path`` whose names start with ``prefix``, oldest first."""
+    fs, jpath = _fs(spark, path)
+    parent = jpath.getParent()
+    if not fs.exists(parent):
+        return []
+    found = [s for s in fs.listStatus(parent) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return [s.getPath().toString() for s in sorted(found, key=lambda s: s.getModificationTime())]

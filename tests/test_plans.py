@@ -102,7 +102,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
 def test_country_names(spark):
     from facetwise.functions import codes
 
-    names = dict(codes.country_names(spark))
+    names = codes.COUNTRY_NAMES
     assert names["DE"] == "Germany" and names["CI"] == "Côte d'Ivoire" and names["NA"] == "Namibia"
     assert names["GB"] == "United Kingdom" and names["TR"] == "Turkey" and "XK" not in names
     assert len(names) == 219
