@@ -189,7 +189,7 @@ def train_class_model(documents: DataFrame, classes: int = 64) -> ClassModel:
     return ClassModel(
         units, chosen, np.log10(steps), np.log10(mass), keys[order], counts[order], vocabulary,
         int(totals["tokens"] or 0), int(totals["distinct"]),
-    )
+    )
 
 
 def _score(units: Units, model: dict[str, np.ndarray]):
@@ -240,7 +240,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     tables = {
         "classes": model.classes, "steps": model.transitions, "sizes": model.class_size,
         "frequent": model.frequent, "counts": model.frequent_counts,
-    }
+    }
     if not len(model.frequent):
         tables |= {"frequent": np.array([np.iinfo(np.uint64).max], dtype=np.uint64), "counts": np.zeros(1)}
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

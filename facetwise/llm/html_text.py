@@ -58,6 +58,8 @@ class BlockReader(HTMLParser):
 
     def read(self, html: str) -> list[Block]:
         self.feed(html)
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""  # a comment that never ends hides the rest of the page
         self.close()
         self._cut()
         return self.blocks
@@ -236,19 +238,25 @@ class Labeller:
                     self.weights[k] -= rate * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.999**step)) + 1e-8)
         return float(np.mean(losses))
 
-    def keep(self, blocks: list[Block]) -> list[Block]:
-        """The blocks that belong to the article."""
-        if not blocks:
-            return []
-        x, mask = self.inputs([describe(blocks)])
-        return [b for b, p in zip(blocks, self.probabilities(x, mask)[:, 0]) if p >= 0.5]
+    def keep(self, pages: list[list[Block]], cells: int = 4096) -> list[list[Block]]:
+        """The blocks of each page that belong to the article.  Pages of similar length run
+        together, in groups of at most ``cells`` padded blocks."""
+        kept: list[list[Block]] = [[] for _ in pages]
+        order = sorted((i for i, blocks in enumerate(pages) if blocks), key=lambda i: -len(pages[i]))
+        while order:
+            size = max(1, cells // len(pages[order[0]]))
+            group, order = order[:size], order[size:]
+            chances = self.probabilities(*self.inputs([describe(pages[i]) for i in group]))
+            for j, i in enumerate(group):
+                kept[i] = [b for b, p in zip(pages[i], chances[:, j]) if p >= 0.5]
+        return kept
 
 
 # Names that pages use for each kind of region, as (tag, class) pairs.
 ARTICLE_NAMES = [
     ("article", ""), ("main", ""), ("div", "content"), ("div", "article"), ("div", "post"), ("div", "entry"),
     ("section", "story"), ("div", "main"), ("div", "body"), ("article", "post"), ("div", "text"),
-]
+]
 OTHER_NAMES = {
     "nav": [("nav", ""), ("div", "menu"), ("div", "nav"), ("ul", "navbar"), ("div", "breadcrumb"), ("div", "navigation")],
     "header": [("header", ""), ("div", "header"), ("div", "banner"), ("div", "masthead"), ("div", "top")],
@@ -259,7 +267,7 @@ OTHER_NAMES = {
     "form": [("form", ""), ("form", "search"), ("form", "newsletter"), ("div", "subscribe"), ("form", "login")],
     "comments": [("div", "comments"), ("section", "comment"), ("ol", "comments"), ("div", "replies"), ("div", "discussion")],
     "share": [("div", "share"), ("div", "social"), ("ul", "tags"), ("div", "meta"), ("div", "byline")],
-}
+}
 _BEFORE, _INSIDE = ["notice", "header", "nav", "form", "advert", "aside"], ["advert", "form", "share", "aside", "nav", "notice"]
 _AFTER = ["comments", "aside", "share", "form", "advert", "notice", "footer"]
 
@@ -323,7 +331,8 @@ def train_labeller(pages: DataFrame, sample_pages: int = 300, variants: int = 3,
 def _extract(model: Labeller):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(b.text for b in model.keep(BlockReader().read(h.as_py() or ""))) for h in batch.column(2)]
+            kept = model.keep([BlockReader().read(html.as_py() or "") for html in batch.column(2)])
+            texts = ["\n\n".join(b.text for b in blocks) for blocks in kept]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return run
