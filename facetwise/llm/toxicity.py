@@ -36,7 +36,7 @@ PATTERNS = {
 }
 MINED_VOTERS = 8
 ANNOTATOR_ODDS = 4.0  # log odds that a known label adds: annotators vote too, and err seldom
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 STARTS = (4, 6)  # lengths of the word starts used as features besides whole words
 
 
