@@ -24,6 +24,8 @@ from facetwise.llm.text import mix, shingle_hashes, word_hashes
 from facetwise.operators.joins import broadcast_if_small
 
 SKETCH_WORDS = 8  # 64-bit words of a parity sketch
+WIDE_WORDS = 64  # those of the second sketch that larger sets have
+WIDE_FROM = 400  # members from which a set has one
 PIVOT_SALTS = 16  # tasks over which the comparisons with one pivot are spread
 
 
@@ -89,32 +91,50 @@ def signatures(members: np.ndarray, rule: Similarity) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parity_sketch(members: np.ndarray) -> np.ndarray:
+def parity_sketch(members: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """Bit vector of which each member flips one bit: two sketches never differ in more
     bits than their sets differ in members."""
-    bits = np.bincount((members % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((members % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def describe_sets(rule: Similarity):
-    """Set size and sketch of each text, for rows (doc_id, key, text)."""
-    names = ["doc_id", "key", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)]]
+    """Set size and sketches of each text, for rows (doc_id, key, text)."""
+    names = ["doc_id", "key", "n_shingles", *[f"s{i}" for i in range(SKETCH_WORDS)], "wide"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sketches = [], []
+            sizes, sketches, wide = [], [], []
             for text in batch.column(2):
                 members = ngram_set(text.as_py(), rule.words)
                 sizes.append(len(members))
                 sketches.append(parity_sketch(members))
+                wide.append(parity_sketch(members, WIDE_WORDS).tobytes() if len(members) >= WIDE_FROM else None)
             table = np.array(sketches, dtype=np.int64).reshape(-1, SKETCH_WORDS)
             columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64())]
             columns += [pa.array(np.ascontiguousarray(table[:, i])) for i in range(SKETCH_WORDS)]
+            columns.append(pa.array(wide, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
+def _close(rule: Similarity):
+    """Pairs (a, b, sizes, wide sketches) whose wide sketches leave a link possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                apart = 0
+                if x and y:
+                    apart = int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum())
+                keep.append(apart <= rule.differences(n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _sign(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies met in this task need no second set of signatures
@@ -203,17 +223,23 @@ def group_similar(
 
     ``signed`` holds (signature, key); texts sharing a signature are compared.  ``rows`` holds
     (doc_id, key, text) and ``classes`` one (key, doc_id) per distinct text, so that copies
-    are compared once.  ``describe`` gives the set size and sketch (key, n, s0, ...) of at least
-    the keys that it is handed; pairs that these prove too different are never read.
+    are compared once.  ``describe`` gives the set size and sketches (key, n, s0, ..., wide) of the
+    keys that it is handed; pairs that these prove too different are never read.
     """
     spread = "min(key) OVER (PARTITION BY signature) <> max(key) OVER (PARTITION BY signature)"
     met = stage.write(
         signed.withColumn("mixed", F.expr(spread)).filter("mixed").select("signature", "key").distinct()
     )
-    met = stage.write(met.join(describe(met.select("key").distinct()), "key"))
+    described = stage.write(describe(met.select("key").distinct()))
+    met = stage.write(met.join(described.drop("wide"), "key"))
     possible = _possible(rule)
     about = [c for c in met.columns if c not in ("signature", "key")]
 
+    def closer(pairs: DataFrame) -> DataFrame:
+        x, y = (described.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("wide").alias(f"w_{k}")) for k in "ab")
+        wide = pairs.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "w_a", "w_b")
+        return wide.mapInArrow(_close(rule), "a long, b long")
+
     # An edited copy misses the buckets that its edits touch, so the member met most often
     # in a bucket's group is the text that the others vary: compare each member with it.
     sizes = met.groupBy("signature").agg(F.count("*").alias("size"))
@@ -230,7 +256,7 @@ def group_similar(
         .select(F.col("y.key").alias("a"), F.col("x.key").alias("b"))
         .distinct()
     )
-    links = stage.write(_verified(stage, tried, rows, classes, rule))
+    links = stage.write(_verified(stage, stage.write(closer(tried)), rows, classes, rule))
     groups = components(stage, links)
 
     # Buckets still holding several groups: compare members of different groups.
@@ -244,7 +270,7 @@ def group_similar(
         .distinct()
     )
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stage.write(rest.join(done, ["a", "b"], "left_anti"))
+    rest = stage.write(closer(rest.join(done, ["a", "b"], "left_anti")))
     if rest.isEmpty():
         return groups
     more = _verified(stage, rest, rows, classes, rule)
@@ -258,15 +284,15 @@ def _rooted(documents: DataFrame, rule: Similarity) -> DataFrame:
     rows = documents.select("doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("text"))
 
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch)
+    schema = "doc_id long, key long, n_shingles long, " + ", ".join(f"{s} long" for s in sketch) + ", wide binary"
     info = stage.write(rows.mapInArrow(describe_sets(rule), schema))
     classes = stage.write(
         info.filter("n_shingles > 0")
         .groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in sketch])
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(s).alias(s) for s in [*sketch, "wide"]])
     )
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
-    groups = group_similar(stage, signed, rows, classes, rule, lambda _: classes.drop("doc_id"))
+    groups = group_similar(stage, signed, rows, classes, rule, lambda keys: classes.drop("doc_id").join(keys, "key", "left_semi"))
     return info.join(groups, info["key"] == groups["node"], "left").select(
         "doc_id",
         F.col("key").alias("text_key"),

@@ -93,7 +93,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
     def describe(keys: DataFrame) -> DataFrame:
         texts = texts_of(stage, keys, rows, classes).select(F.lit(None).cast("long").alias("doc_id"), "key", "text")
         sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-        schema = "doc_id long, key long, n long, " + ", ".join(f"{s} long" for s in sketch)
+        schema = "doc_id long, key long, n long, " + ", ".join(f"{s} long" for s in sketch) + ", wide binary"
         return texts.mapInArrow(describe_sets(rule), schema).drop("doc_id")
 
     groups = group_similar(stage, signed, rows, classes, rule, describe)
