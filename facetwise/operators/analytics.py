@@ -250,15 +250,23 @@ def daily_revenue_forecast(fact_with_store: DataFrame, horizon_days: int = 28, w
 
 # ---------------------------------------------------------------- sessions
 
-def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS, measures: dict[str, Column] | None = None) -> DataFrame:
+def sessionize(
+    events: DataFrame,
+    gap: int = SESSION_GAP_SECONDS,
+    measures: dict[str, Column] | None = None,
+    lowest: dict[str, Column] | None = None,
+) -> DataFrame:
     """Gap-based sessions per device without holding a device's whole history in
     one task: sessions are first cut inside each (device, UTC day), then a window
     over the per-day summaries (one row per active device-day) stitches sessions
-    that cross midnight.  Returns one row per session with ``measures`` summed.
+    that cross midnight.  Returns one row per session with ``measures`` summed and
+    the smallest non-NULL value of each of ``lowest``.
 
     ``events`` needs device_id and time_stamp (epoch seconds, non-NULL)."""
-    measures = measures or {}
-    ev = events.select("device_id", "time_stamp", *[m.alias(n) for n, m in measures.items()]).withColumn(
+    measures, lowest = measures or {}, lowest or {}
+    ev = events.select(
+        "device_id", "time_stamp", *[m.alias(n) for n, m in (measures | lowest).items()]
+    ).withColumn(
         "_day", F.floor(F.col("time_stamp") / 86400)
     )
     w_local = Window.partitionBy("device_id", "_day").orderBy("time_stamp")
@@ -271,6 +279,7 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS, measures: dict
         F.max("time_stamp").alias("ls_end"),
         F.count(F.lit(1)).alias("events"),
         *[F.sum(n).alias(n) for n in measures],
+        *[F.min(n).alias(n) for n in lowest],
     )
     per_day = per_local.groupBy("device_id", "_day").agg(
         F.min("ls_start").alias("first_ts"),
@@ -292,7 +301,38 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS, measures: dict
         F.max("ls_end").alias("end_ts"),
         F.sum("events").alias("events"),
         *[F.sum(n).alias(n) for n in measures],
+        *[F.min(n).alias(n) for n in lowest],
+    )
+
+
+def store_session_conversion(events: DataFrame) -> DataFrame:
+    """Browsing sessions per UTC day and store, and how many of them add to a cart, check
+    out, and end with the checkout.
+
+    A session belongs to the day of its first event and to the store of its earliest event
+    that names one; sessions without any store form the NULL group.  Exact repeats of an
+    event count once."""
+    ev = events.select("device_id", "time_stamp", "store_id", "collection").where(
+        F.col("device_id").isNotNull() & F.col("time_stamp").isNotNull()
+    ).distinct()
+    checkout = F.col("collection") == staging.CHECKOUT
+    sessions = sessionize(
+        ev,
+        measures={"cart_adds": (F.col("collection") == "add_to_cart_action").cast("bigint")},
+        lowest={
+            "store": F.when(F.col("store_id").isNotNull(), F.struct("time_stamp", "store_id")),
+            "checkout_before": F.when(checkout, -F.col("time_stamp")),
+        },
+    )
+    counted = sessions.groupBy(
+        F.to_date(F.timestamp_seconds("start_ts")).alias("day"), F.col("store.store_id").alias("store_id")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("cart_adds") > 0).alias("cart_sessions"),
+        F.count("checkout_before").alias("checkout_sessions"),
+        F.count_if(-F.col("checkout_before") == F.col("end_ts")).alias("ended_in_checkout"),
     )
+    return counted.withColumn("conversion_rate", F.col("checkout_sessions") / F.col("sessions"))
 
 
 def checkout_funnel_by_session(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from facetwise.config import WarehouseConfig
 from facetwise.functions import codes, dates, keys
+from facetwise.operators import staging
 
 PROFILE_COLUMNS = ["user_id_db", "device_id", "email_address", "user_agent", "resolution", "ip"]
 
@@ -32,11 +33,14 @@ def with_customer_key(lines: DataFrame) -> DataFrame:
 def _latest_profile_struct() -> Column:
     """Ordering struct whose minimum is the newest line (NULL times last), ties by
     the six profile columns ascending with NULLs last."""
-    parts = [F.col("time_stamp").isNull(), -F.col("time_stamp")]
-    for c in PROFILE_COLUMNS:
-        parts += [F.col(c).isNull(), F.col(c)]
-    names = ["t_null", "t_neg"] + [f"{p}{c}" for c in PROFILE_COLUMNS for p in ("n_", "v_")]
-    return F.struct(*[p.alias(n) for p, n in zip(parts, names)])
+    newest = [F.col("time_stamp").isNull().alias("t_null"), (-F.col("time_stamp")).alias("t_neg")]
+    return F.struct(*newest, *_ordered_profile())
+
+
+def _ordered_profile() -> list[Column]:
+    """The profile columns, each behind a flag that sorts its NULLs last."""
+    pairs = [(F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}")) for c in PROFILE_COLUMNS]
+    return [column for pair in pairs for column in pair]
 
 
 def _profile_columns(struct_col: str) -> list[Column]:
@@ -90,6 +94,47 @@ def dim_customers(lines: DataFrame, config: WarehouseConfig = WarehouseConfig())
     )
 
 
+def customer_history(events: DataFrame) -> DataFrame:
+    """Customer profiles with the time span in which each was valid: one row per customer
+    and profile change over the checkouts that give sales lines.
+
+    Of several profiles in one second the first by its columns counts (NULLs last).  Changes
+    are found inside each customer-day and joined across days over one row per active day,
+    so a key shared by very many buyers is not one task's work."""
+    has_lines = F.exists("cart_products", lambda item: F.size(item["option"]) > 0)
+    sales = with_customer_key(events.where((F.col("collection") == staging.CHECKOUT) & has_lines)).where(
+        F.col("customer_key").isNotNull() & F.col("time_stamp").isNotNull()
+    )
+    seen = (
+        sales.groupBy("customer_key", "time_stamp")
+        .agg(F.min(F.struct(*_ordered_profile())).alias("p"))
+        .withColumn("day", F.floor(F.col("time_stamp") / 86400))
+    )
+    of_day = ["customer_key", "day"]
+    in_day = Window.partitionBy(*of_day).orderBy("time_stamp")
+    by_day = Window.partitionBy("customer_key").orderBy("day")
+
+    closing = seen.groupBy(*of_day).agg(F.max_by("p", "time_stamp").alias("closing"))
+    before = closing.select(*of_day, F.lag("closing").over(by_day).alias("before"))
+    changes = (
+        seen.withColumn("earlier", F.lag("p").over(in_day))
+        .join(before, of_day)
+        .where(~F.col("p").eqNullSafe(F.coalesce("earlier", "before")))
+        .select(*of_day, "time_stamp", "p")
+    )
+    opening = changes.groupBy(*of_day).agg(F.min("time_stamp").alias("opening"))
+    after = opening.select(*of_day, F.lead("opening").over(by_day).alias("after"))
+    until = F.coalesce("later", "after")
+    return changes.withColumn("later", F.lead("time_stamp").over(in_day)).join(after, of_day).select(
+        keys.customer_sk(F.col("customer_key")).alias("customer_sk"),
+        "customer_key",
+        *_profile_columns("p"),
+        F.timestamp_seconds("time_stamp").alias("valid_from"),
+        F.timestamp_seconds(until).alias("valid_to"),
+        until.isNull().alias("is_current"),
+    )
+
+
 # ---------------------------------------------------------------- products
 
 PRODUCT_TIE_COLUMNS = [

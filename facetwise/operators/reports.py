@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -252,18 +254,22 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Per fact foreign key: rows with a NULL key and rows whose key finds no row in
-    its dimension.  Each check is a left join to the distinct dimension keys."""
-    out = None
-    for fk, (dim_name, dim, pk) in dims.items():
-        keys_ = broadcast_if_small(dim.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
-        f = fact.select(fk)
-        j = f.join(keys_, f[fk] == keys_["_pk"], "left")
-        stats = j.agg(
-            F.count_if(F.col(fk).isNull()).alias("null_rows"),
-            F.count_if(F.col(fk).isNotNull() & F.col("_pk").isNull()).alias("unmatched_rows"),
-        ).select(F.lit(fk).alias("fk_column"), F.lit(dim_name).alias("dimension"), "null_rows", "unmatched_rows")
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    its dimension.  One scan counts the fact's rows per key value, so a key that many
+    rows share is reduced before the one join with all dimensions' keys."""
+    pairs = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("key")) for fk in dims])
+    used = fact.select(F.explode(pairs).alias("k")).groupBy("k.fk_column", "k.key").agg(F.count(F.lit(1)).alias("n"))
+    known = [dim.select(F.lit(fk).alias("fk_column"), F.col(pk).alias("key")) for fk, (_, dim, pk) in dims.items()]
+    present = reduce(DataFrame.union, known).distinct().withColumn("found", F.lit(True))
+    counts = used.join(present, ["fk_column", "key"], "left").groupBy("fk_column").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n"))).alias("unmatched_rows"),
+    )
+    names = fact.sparkSession.createDataFrame(
+        [(fk, name) for fk, (name, _, _) in dims.items()], "fk_column string, dimension string"
+    )
+    return names.join(counts, "fk_column", "left").select(
+        "fk_column", "dimension", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("null_rows", "unmatched_rows")]
+    )
 
 
 def daily_sales_kpis(fact: DataFrame) -> DataFrame:

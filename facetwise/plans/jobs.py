@@ -583,6 +583,17 @@ def checkout_funnel_by_session(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.checkout_funnel_by_session(sources(spark, folder).events())
 
 
+def store_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_session_conversion(sources(spark, folder).events())
+
+
+def customer_history_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dated customer dimension of both deliveries and read it back."""
+    history = dims.customer_history(sources(spark, folder, *BOTH_DELIVERIES).events())
+    target = new_work_dir(spark, "customer_history")
+    return sinks.write_table(history, target, f"{target}_staging")
+
+
 def customer_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_identity_components(sources(spark, folder, *BOTH_DELIVERIES).events())
 
