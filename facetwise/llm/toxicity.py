@@ -4,7 +4,8 @@ Many voters (insult lexicons, patterns, and term lists mined from labelled docum
 toxic or nothing.  A generative model with a hidden true label estimates how accurate they are
 and how much they repeat each other, and turns their votes into posterior labels.  A sparse
 linear classifier on word and word-start features, trained on those posteriors, then scores
-every document, also where no voter speaks.
+every document, also where no voter speaks.  Each term of the training documents has a weight
+of its own, so words never seen in training leave a score as it is.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ PATTERNS = {
 }
 MINED_VOTERS = 8
 ANNOTATOR_ODDS = 4.0  # log odds that a known label adds: annotators vote too, and err seldom
-FEATURES = 1 << 16
+PENALTY = 0.0001  # on the absolute weights, per mean loss of a document
 STARTS = (4, 6)  # lengths of the word starts used as features besides whole words
 
 
@@ -137,7 +139,7 @@ def posterior_labels(sample: DataFrame) -> DataFrame:
     return voted.withColumn("posterior", 1 / (1 + F.exp(-odds)))
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> LogisticRegressionModel | None:
+def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> PipelineModel | None:
     """Train on at most ``sample_rows`` labelled documents, chosen by a hash of doc_id.
 
     Without any labelled document the voters judge as many unlabelled ones.  Returns None
@@ -155,7 +157,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
         .join(F.broadcast(chosen), "doc_id")
         .select("text", F.col("label").cast("int"), _terms(F.col("text")).alias("terms"))
     )
-    if sample.isEmpty():
+    size = sample.count()
+    if not size:
         return None
     judged = posterior_labels(sample).select("terms", "posterior")
     sides = F.explode(
@@ -164,14 +167,20 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
             F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")),
         )
     )
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(judged)
-    rows = stage.write(hashed.select("features", sides.alias("side")).select("features", "side.*").filter("weight > 0.001"))
-    return LogisticRegression(
-        weightCol="weight", elasticNetParam=1.0, regParam=0.0001, maxIter=100, standardization=False
+    # A term moves the mean loss by at most its share of the documents.  Where that is below
+    # the penalty its weight is zero, so leaving such terms out changes no score.
+    least = int(0.999 * PENALTY * size) + 1
+    vectorizer = CountVectorizer(
+        vocabSize=(1 << 31) - 1, minDF=least, binary=True, inputCol="terms", outputCol="features"
+    ).fit(sample)
+    rows = stage.write(vectorizer.transform(judged).select("features", sides.alias("side")).select("features", "side.*").filter("weight > 0.001"))
+    regression = LogisticRegression(
+        weightCol="weight", elasticNetParam=1.0, regParam=PENALTY, maxIter=100, standardization=False
     ).fit(rows)
+    return PipelineModel([vectorizer, regression])
 
 
-def score_toxicity(documents: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``toxicity`` (0 to 1, higher is likelier toxic) to every row, read from its whole
     text alone.  NULL and empty texts get the score of a text without known words; with no
     model every score is 0.  An input column of that name is replaced."""
@@ -180,8 +189,7 @@ def score_toxicity(documents: DataFrame, model: LogisticRegressionModel | None)
     names = documents.columns
     keep = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
     terms = documents.select(keep, _terms(F.col("text")).alias("terms"))
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
-    scored = model.transform(hashed)
+    scored = model.transform(terms)
     return scored.select(
         *[F.col("row")[c].alias(c) for c in names if c != "toxicity"],
         F.get(vector_to_array("probability"), F.lit(1)).alias("toxicity"),

@@ -29,6 +29,10 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(scored) == 202 and all(0 <= r["toxicity"] <= 1 for r in scored)
     known = [r for r in scored if r["toxic"] is not None]
     assert sum((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in known) >= 0.95 * len(known)
+    unseen = " ".join(f"q{i:x}" for i in range(200_000))
+    pair = spark.createDataFrame([(1, "word1 word2"), (2, f"word1 word2 {unseen}")], "doc_id long, text string")
+    short, long = (r["toxicity"] for r in score_toxicity(pair, model).orderBy("doc_id").collect())
+    assert short == long
 
 
 def test_word_scores_are_exact_and_classes_help(spark):
