@@ -30,6 +30,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT_TAGS = frozenset("head script style noscript template textarea title svg object iframe select button".split())
+HEAD_TAGS = frozenset("html head base link meta noscript script style template title".split())  # anything else ends the head
 # Opening the first closes an open one of the second kind.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 IMPLIED_END["th"] = IMPLIED_END["td"]
@@ -77,7 +78,13 @@ class BlockReader(HTMLParser):
             self.links -= tag == "a"
         del self.open[count:]
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self._leave_head()
         if tag in BLOCK_TAGS:
             self._cut()
             ends = IMPLIED_END.get(tag, ())
@@ -116,6 +123,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.silent and not data.isspace():
+            self._leave_head()
         if not self.silent:
             self.parts.append(data)
             if self.links:

@@ -87,6 +87,12 @@ def test_article_text_without_its_surroundings(spark):
     assert got == want | {100: "", 101: "", 102: ""}
 
 
+def test_head_ends_without_its_end_tag():
+    for body in ("<body><p>text</p>", "<p>text</p>", "<span>text</span>", "text"):
+        page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>\n{body}</html>"
+        assert [b.text for b in BlockReader().read(page)] == ["text"]
+
+
 def test_blocks_of_broken_markup():
     blocks = BlockReader().read("<div class='Side-Bar'>a<p>b <b>c<p>d &amp;lt;</div><ul><li>e<li>f</ul>g<!-- h")
     assert [b.text for b in blocks][:6] == ["a", "b c", "d &lt;", "e", "f", "g"]
