@@ -4,7 +4,8 @@ A page becomes the sequence of its leaf blocks.  Each block is described by the
 class words on its path, its hashed words and a few ratios; a bidirectional LSTM reads the
 whole sequence and decides for every block whether it belongs to the article.
 
-The labeller is trained on pages whose markup says where the article is.  So that it also
+The labeller is trained on pages whose markup says where the article is: an article or main
+element, role=main or itemprop=articleBody.  So that it also
 reads pages with other markup, training pages are rewritten with other names for the same
 regions and get further regions (sidebars, notices, forms, comments) around the article.
 """
@@ -35,16 +36,33 @@ HEAD_TAGS = frozenset("html head base link meta noscript script style template t
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 IMPLIED_END["th"] = IMPLIED_END["td"]
 
+# Markup that names the main text, most telling first, and the pages that may hold it.
+MARKS = ("article", "articlebody", "main")
+MARKED = r"""(?i)<(?:article|main)\b|\brole\s*=\s*["']?\s*main\b|\bitemprop\s*=[^>]*\barticlebody\b"""
+
 PATH_SLOTS, WORD_SLOTS, RATIOS = 1024, 1024, 3
 
 
+def _mark(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
+    """Which of MARKS an element carries."""
+    if tag in MARKS:
+        return tag
+    for key, value in attrs:
+        if key == "itemprop" and "articlebody" in (value or "").lower().split():
+            return "articlebody"
+        if key == "role" and "main" in (value or "").lower().split():
+            return "main"
+    return None
+
+
 class Block:
-    """Text of one block, the names on its path, and its share of linked characters."""
+    """Text of one block, the names on its path, its share of linked characters, and for each
+    of MARKS around it where the path goes on inside."""
 
-    __slots__ = ("text", "path", "linked")
+    __slots__ = ("text", "path", "linked", "marks")
 
-    def __init__(self, text: str, path: list[str], linked: float):
-        self.text, self.path, self.linked = text, path, linked
+    def __init__(self, text: str, path: list[str], linked: float, marks: dict[str, int] | None = None):
+        self.text, self.path, self.linked, self.marks = text, path, linked, marks or {}
 
 
 class BlockReader(HTMLParser):
@@ -53,7 +71,7 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, list[str]]] = []
+        self.open: list[tuple[str, list[str], str | None]] = []
         self.parts: list[str] = []
         self.silent = self.links = self.linked = 0
 
@@ -68,12 +86,17 @@ class BlockReader(HTMLParser):
     def _cut(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, [n for _, names in self.open for n in names], self.linked / len(text)))
+            path, marks = [], {}
+            for _, names, mark in self.open:
+                if mark:
+                    marks.setdefault(mark, len(path) + 1)
+                path += names
+            self.blocks.append(Block(text, path, self.linked / len(text), marks))
         self.parts.clear()
         self.linked = 0
 
     def _pop(self, count: int) -> None:
-        for tag, _ in self.open[count:]:
+        for tag, _, _ in self.open[count:]:
             self.silent -= tag in SILENT_TAGS
             self.links -= tag == "a"
         del self.open[count:]
@@ -103,7 +126,7 @@ class BlockReader(HTMLParser):
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 names += value.lower().replace("-", " ").replace("_", " ").split()
-        self.open.append((tag, names))
+        self.open.append((tag, names, _mark(tag, attrs)))
         self.silent += tag in SILENT_TAGS
         self.links += tag == "a"
 
@@ -283,7 +306,9 @@ _AFTER = ["comments", "aside", "share", "form", "advert", "notice", "footer"]
 
 def training_page(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block], np.ndarray] | None:
     """A page with known article blocks, its regions renamed and others added."""
-    article = [b for b in blocks if "article" in b.path and not {"nav", "aside", "footer", "form"} & set(b.path)]
+    inside = [b for b in blocks if b.marks and not {"nav", "aside", "footer", "form"} & set(b.path)]
+    mark = next((m for m in MARKS if any(m in b.marks for b in inside)), None)
+    article = [b for b in inside if mark in b.marks]
     spare = [b for b in blocks if b not in article] + article
     if not article:
         return None
@@ -313,7 +338,7 @@ def training_page(blocks: list[Block], rng: np.random.Generator) -> tuple[list[B
         if rng.random() < 0.4:
             put(region(kind, base), 0)
     for b in article[: int(rng.integers(3, 40))]:
-        tail = b.path[b.path.index("article") + 1 :]
+        tail = b.path[b.marks[mark] :]
         put([Block(b.text, [*base, *own, *tail], b.linked)], 1)
         if rng.random() < 0.05:
             put(region(_INSIDE[rng.integers(len(_INSIDE))], [*base, *own]), 0)
@@ -325,13 +350,17 @@ def training_page(blocks: list[Block], rng: np.random.Generator) -> tuple[list[B
 
 def train_labeller(pages: DataFrame, sample_pages: int = 300, variants: int = 3, epochs: int = 12) -> Labeller:
     """Train on at most ``sample_pages`` pages whose markup names the article, chosen by a
-    hash of their content, each in several variants."""
+    hash of their content, each in several variants.
+
+    Raises ValueError when there are pages but none of them tells where its article is."""
     rng, examples = np.random.default_rng(5), []
-    named = pages.filter(F.col("html").contains("<article")).select("html").distinct()
+    named = pages.filter(F.col("html").rlike(MARKED)).select("html").distinct()
     for row in named.orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect():
         blocks = BlockReader().read(row["html"])
         examples += [e for _ in range(variants) if (e := training_page(blocks, rng))]
     model = Labeller()
+    if not examples and not pages.filter(F.col("html").rlike(r"\S")).isEmpty():
+        raise ValueError("no page's markup names its main text, so there is nothing to learn from")
     if examples:
         model.train([describe(page) for page, _ in examples], [y for _, y in examples], epochs)
     return model

@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from facetwise.llm.class_lm import score_documents, train_class_model
-from facetwise.llm.html_text import Block, BlockReader, Labeller, extract_text, train_labeller
+from facetwise.llm.html_text import MARKED, Block, BlockReader, Labeller, extract_text, train_labeller, training_page
 from facetwise.llm.nn_descent import nearest_neighbours
 from facetwise.llm.toxicity import score_toxicity, train_toxicity
 
@@ -87,6 +89,23 @@ def test_article_text_without_its_surroundings(spark):
     assert got == want | {100: "", 101: "", 102: ""}
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<MAIN>", "</MAIN>"), ("<div role='main'>", "</div>"), ("<div itemprop=articleBody>", "</div>"), ("<ARTICLE>", "</ARTICLE>"),
+])
+def test_labels_from_any_markup_of_the_main_text(start, end):
+    page = f"<body class=main><div>menu</div>{start}<p>one</p><p>two</p>{end}<div>imprint</div>"
+    assert re.search(MARKED, page)
+    blocks, labels = training_page(BlockReader().read(page), np.random.default_rng(1))
+    assert [b.text for b, label in zip(blocks, labels) if label] == ["one", "two"]
+
+
+def test_pages_without_labels_are_an_error(spark):
+    table = spark.createDataFrame([(1, "u", "<div>menu</div><div>text</div>"), (2, "u", None)], "page_id long, url string, html string")
+    with pytest.raises(ValueError):
+        train_labeller(table)
+    train_labeller(table.filter("html IS NULL"))
+
+
 def test_head_ends_without_its_end_tag():
     for body in ("<body><p>text</p>", "<p>text</p>", "<span>text</span>", "text"):
         page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>\n{body}</html>"
