@@ -1,6 +1,7 @@
 """Removal of paragraphs that repeat, exactly or nearly, within and across documents.
 
-A paragraph is a line.  MinHash signatures of its word shingles are cut into bands, tuned so
+A paragraph is a long line, or a run of shorter ones up to a blank or long line, as in text
+wrapped at a fixed width.  MinHash signatures of its word shingles are cut into bands, tuned so
 that a pair at the similarity threshold shares a band almost surely; colliding paragraphs are
 compared by exact Jaccard similarity, and of every connected group the first one stays.
 """
@@ -23,6 +24,41 @@ BAND_ROWS = 4
 _BLOCK = 1 << 15  # shingles hashed at once
 
 
+def cut_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """(first line, lines, words, text) of every paragraph of at least ``min_words`` words.
+    Lines that long stand alone; shorter ones belong together until a blank or long one."""
+    held: list[bytes] = []
+    words = 0
+    for at, line in enumerate([*text.split(b"\n"), b""]):
+        n = len(line.split())
+        if 0 < n < min_words:
+            held.append(line)
+            words += n
+            continue
+        if words >= min_words:
+            yield at - len(held), len(held), words, b"\n".join(held)
+        held, words = [], 0
+        if n:
+            yield at, 1, n, line
+
+
+def _cut(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (row, *part)
+                for row, text in enumerate(batch.column(2))
+                for part in cut_paragraphs(text.as_py() or b"", min_words)
+            ]
+            if found:
+                row, line, size, words, texts = zip(*found)
+                own = batch.select([0, 1]).take(pa.array(row))
+                columns = [*own.columns, *(pa.array(c, pa.int32()) for c in (line, size, words)), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "line", "n_lines", "n_words", "text"])
+
+    return run
+
+
 def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
     """Fewest bands of ``rows`` values with which a pair of this similarity meets."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
@@ -73,20 +109,22 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
     """Paragraphs to remove: one row per paragraph of at least ``min_words`` words that
     repeats one kept elsewhere.
 
-    Returns doc_id, text_key (xxhash64 of the document's text), line (from 0), n_words,
-    kept_doc_id and kept_line.  The first paragraph by (doc_id, line) of every group is kept.
+    Returns doc_id, text_key (xxhash64 of the document's text), line (its first, from 0),
+    n_lines, n_words, kept_doc_id and kept_line.  The first paragraph by (doc_id, line) of every group is kept.
     NULL and empty texts have no paragraphs; repeated rows count as one document, and rows
     with equal doc_id but other texts as different ones.  ``min_words`` is at least the
     shingle length.
     """
     spark = prepare(documents.sparkSession)
     stage = Stage(spark, "paragraphs")
-    lines = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")
-    ).withColumn("n_words", F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")))
-    lines = lines.filter(F.col("n_words") >= max(min_words, rule.words)).withColumn("key", F.xxhash64("text"))
-    places = stage.write(lines.select("doc_id", "text_key", "line", "n_words", "key"))
-    rows = lines.select("doc_id", "key", F.col("text").cast("binary").alias("text"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    lines = texts.mapInArrow(
+        _cut(max(min_words, rule.words)),
+        f"doc_id {kind}, text_key long, line int, n_lines int, n_words int, text binary",
+    ).withColumn("key", F.xxhash64("text"))
+    places = stage.write(lines.drop("text"))
+    rows = lines.select("doc_id", "key", "text")
     classes = stage.write(places.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
 
@@ -113,6 +151,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
             "doc_id",
             "text_key",
             "line",
+            "n_lines",
             "n_words",
             F.col("kept.doc_id").alias("kept_doc_id"),
             F.col("kept.line").alias("kept_line"),
@@ -124,7 +163,8 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
 def remove_paragraphs(documents: DataFrame, removals: DataFrame) -> DataFrame:
     """The documents, in all their columns, without the paragraphs in ``removals``; a document
     that loses every paragraph keeps its row with an empty text."""
-    gone = removals.groupBy(F.col("doc_id").alias("of"), "text_key").agg(F.collect_set("line").alias("gone"))
+    lines = removals.select("doc_id", "text_key", F.explode(F.expr("sequence(line, line + n_lines - 1)")).alias("line"))
+    gone = lines.groupBy(F.col("doc_id").alias("of"), "text_key").agg(F.collect_set("line").alias("gone"))
     rows = documents.alias("d").join(
         gone.alias("g"), F.expr("d.doc_id <=> g.of AND xxhash64(d.text) = g.text_key"), "left"
     )

@@ -140,6 +140,23 @@ def test_repeated_paragraphs_go_and_the_first_stays(spark):
     assert after == dict(enumerate([texts[0], own[1], f"{own[2]}\nshort line", own[3], None, "", "short line"]))
 
 
+def test_repeated_passage_of_wrapped_lines_goes(spark):
+    rng = random.Random(7)
+
+    def wrapped(text, size):
+        words = text.split()
+        return "\n".join(" ".join(words[i : i + size]) for i in range(0, len(words), size))
+
+    shared, own = sentence(rng, 200), [sentence(rng, 50) for _ in range(3)]
+    texts = [f"{wrapped(own[0], 12)}\n\n{wrapped(shared, 12)}", f"{wrapped(shared, 9)}\n\n{wrapped(own[1], 12)}", f"{own[2]}\n{shared}\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removals = repeated_paragraphs(docs)
+    got = sorted((r["doc_id"], r["line"], r["n_lines"], r["kept_doc_id"], r["kept_line"]) for r in removals.collect())
+    assert got == [(1, 0, 23, 0, 6), (2, 1, 1, 0, 6)]
+    after = {r["doc_id"]: r["text"] for r in remove_paragraphs(docs, removals).collect()}
+    assert after == {0: texts[0], 1: f"\n{wrapped(own[1], 12)}", 2: f"{own[2]}\nend"}
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rng = random.Random(8)
     data = [(i, "same text" if i % 3 == 0 else sentence(rng, rng.randint(1, 60)), "en", rng.choice("abc"), i) for i in range(4000)]
