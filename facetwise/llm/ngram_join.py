@@ -309,6 +309,9 @@ def link_documents(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
     has an empty set and links with nothing, not even with another empty one.  Repeated
     rows and equal texts link with each other.  A NULL doc_id stays NULL and is never a
     component_id unless the whole component has none.  Other columns are ignored.
+
+    It tells groups, not how many links a document has: texts already joined through another
+    one are not compared, and counting links would need all pairs within a group.
     """
     rooted = _rooted(documents, rule)
     smallest = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
