@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.llm.ball_codes import encode_vectors
 from facetwise.llm.class_lm import score_documents, train_class_model
 from facetwise.llm.html_text import extract_text, train_labeller
 from facetwise.llm.ngram_join import Similarity, link_documents
 from facetwise.llm.nn_descent import nearest_neighbours
 from facetwise.llm.packing import pack_documents
 from facetwise.llm.paragraph_dedup import repeated_paragraphs
+from facetwise.llm.phrase_index import contaminated_documents
 from facetwise.llm.piece_bpe import encode_documents
 from facetwise.llm.quality_rules import judge_documents
 from facetwise.llm.sharding import shard_documents
+from facetwise.llm.tables import Stage, prepare
 from facetwise.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -135,3 +138,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one by inner product."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product code of every vector, with its error and that of all vectors with its label."""
+    vectors = _table(spark, folder, "embeddings")
+    coded, books = encode_vectors(vectors)
+    stage = Stage(prepare(spark), "vector-codes")
+    labelled = stage.write(coded.join(vectors.select("vec_id", "label"), "vec_id"))
+    # Stored, so that its real size decides whether it is broadcast.
+    by_label = stage.write(labelled.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return labelled.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat a ten-word phrase of benchmark items, and which."""
+    found = contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
