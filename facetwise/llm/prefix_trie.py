@@ -109,23 +109,27 @@ def _graft_totals(nodes: DataFrame, prefixes: DataFrame, levels: int, stage: Sta
 
 def _digest_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each node's member texts, which arrive in order and node by node."""
-    node, digest = None, None
+    types = [pa.int64()] * 3 + [pa.string()]
+    node, digest, done = None, None, []
 
-    def result() -> pa.RecordBatch:
-        columns = [pa.array([part], pa.int64()) for part in node]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([digest.hexdigest()])], names=[*NAME, "depth", "digest"])
+    def results() -> pa.RecordBatch:
+        columns = zip(*done) if done else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*NAME, "depth", "digest"])
 
     for batch in batches:
         for *key, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != node:
                 if node is not None:
-                    yield result()
+                    done.append((*node, digest.hexdigest()))
                 node, digest = key, hashlib.sha256()
             else:
                 digest.update(b",")
             digest.update(text.encode())
+        yield results()
+        done = []
     if node is not None:
-        yield result()
+        done.append((*node, digest.hexdigest()))
+        yield results()
 
 
 def _ends(turns: DataFrame, members: DataFrame, prefixes: DataFrame) -> DataFrame:
