@@ -2,8 +2,7 @@
 
 The key is the first 60 bits of the text's MD5 digest, so it is a pure function of
 the text, equal in every table and every run, and NULL exactly when the text is
-NULL.  Loads that merge on a key also compare the natural key, so a hash collision
-cannot replace an unrelated row.
+NULL.  Loads merge on the key alone.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from facetwise.config import WarehouseConfig
 from facetwise.functions import codes, dates, keys
 from facetwise.operators import staging
+from facetwise.operators.asof import latest_before
 
 PROFILE_COLUMNS = ["user_id_db", "device_id", "email_address", "user_agent", "resolution", "ip"]
 
@@ -135,6 +136,21 @@ def customer_history(events: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_profile(priced_lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines, orders and USD revenue per row of the customer ``history``: each line counts for the
+    profile that its customer had at checkout.  Lines without customer or time are left out."""
+    sales = with_customer_key(priced_lines).where(F.col("customer_key").isNotNull() & F.col("time_stamp").isNotNull())
+    starts = history.select("customer_key", F.unix_seconds("valid_from").alias("time_stamp"), "valid_from")
+    profile = latest_before(sales, starts, "customer_key", "valid_from")
+    sums = sales.join(profile, ["customer_key", "time_stamp"]).groupBy("customer_key", "valid_from").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum("revenue_usd").alias("revenue_usd")
+    )
+    return history.join(sums, ["customer_key", "valid_from"]).select(
+        "customer_key", "valid_from", "valid_to", "is_current", "customer_id", *PROFILE_COLUMNS[1:],
+        "lines", "orders", "revenue_usd",
+    )
+
+
 # ---------------------------------------------------------------- products
 
 PRODUCT_TIE_COLUMNS = [

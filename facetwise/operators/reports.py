@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwise.functions import codes, dates, keys
+from facetwise.functions import codes, dates, keys, parsing
 from facetwise.operators import facts, staging
 from facetwise.operators.joins import broadcast_if_small
 
@@ -288,3 +288,68 @@ def daily_sales_kpis(fact: DataFrame) -> DataFrame:
         F.try_divide(F.col("revenue_usd"), F.col("orders").cast("double")).alias("avg_order_value_usd"),
         (F.col("revenue_lines") / F.col("lines")).alias("revenue_line_share"),
     )
+
+
+# ---------------------------------------------------------------- reconciliation
+
+def revenue_reconciliation(events: DataFrame, lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """Local revenue per month and currency symbol, counted in five ways, to explain why the fact
+    holds more than buyers ordered.
+
+    order_value counts every item of an order's cart once, event_value again for each repeated or
+    re-sent checkout, option_value once per option, located_value again for each location of a
+    doubly listed address and fact_value again for each store code.  Two checkouts of one order
+    are the same when their whole carts are; checkouts without an order id only when whole rows
+    are.  Prices have two decimals and are added exactly, so equal sums compare equal."""
+    checkouts = staging.filter_checkouts(events)
+
+    def exact(price: F.Column) -> F.Column:
+        return price.cast("decimal(28,2)")
+
+    def text(column: F.Column) -> F.Column:
+        return F.sha2(F.to_json(F.struct(column), {"ignoreNullFields": "false"}), 256)
+
+    def by_month(df: DataFrame, symbol: str, **values: F.Column) -> DataFrame:
+        day = dates.utc_date(F.col("time_stamp"))
+        keys_ = F.year(day).cast("bigint").alias("year"), F.month(day).cast("bigint").alias("month")
+        return df.groupBy(*keys_, F.col(symbol).alias("currency_symbol")).agg(
+            *[F.sum(v).alias(name) for name, v in values.items()]
+        )
+
+    price, options = exact(parsing.shop_price(F.col("item.price"))), F.size(F.coalesce("item.option", F.array()))
+    items = checkouts.select("time_stamp", F.explode("cart_products").alias("item"))
+    ordered = (
+        checkouts.withColumn("row", F.when(F.col("order_id").isNull(), text(F.struct(*checkouts.columns))))
+        .groupBy("order_id", text(F.col("cart_products")).alias("cart"), "row")
+        .agg(F.min("time_stamp").alias("time_stamp"), F.any_value("cart_products").alias("cart_products"))
+        .select("time_stamp", F.explode("cart_products").alias("item"))
+    )
+    in_fact = fact.groupBy(
+        F.col("checkout_year").alias("year"), F.col("checkout_month").alias("month"), "currency_symbol"
+    ).agg(F.sum(exact(F.col("revenue_local"))).alias("fact_value"))
+    parts = [
+        by_month(ordered, "item.currency", order_value=price),
+        by_month(items, "item.currency", event_value=price, option_value=price * options),
+        by_month(lines, "currency", located_value=exact(F.col("price"))),
+        in_fact,
+    ]
+    values = ["order_value", "event_value", "option_value", "located_value", "fact_value"]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.groupBy("year", "month", "currency_symbol").agg(
+        *[F.coalesce(F.sum(v).cast("double"), F.lit(0.0)).alias(v) for v in values]
+    )
+
+
+def load_impact(fact: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """What each day of ``fact`` would lose to a load of lines with ``new_keys`` (order_item_sk)."""
+    known = new_keys.where(F.col("order_item_sk").isNotNull()).distinct().withColumn("replaced", F.lit(True))
+    marked = fact.select("checkout_date", "order_item_sk", "order_id", "revenue_usd").join(
+        broadcast_if_small(known), "order_item_sk", "left"
+    )
+    lost = F.col("replaced")
+    return marked.groupBy("checkout_date").agg(
+        F.count("replaced").alias("replaced_lines"),
+        F.count_distinct(F.when(lost, F.col("order_id"))).alias("replaced_orders"),
+        F.sum(F.when(lost, F.col("revenue_usd"))).alias("replaced_revenue_usd"),
+        F.count_if(lost.isNull()).alias("remaining_lines"),
+    ).where("replaced_lines > 0")

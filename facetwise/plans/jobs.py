@@ -16,7 +16,7 @@ from facetwise import storage
 from facetwise.config import WarehouseConfig
 from facetwise.functions import classify, codes, keys, parsing
 from facetwise.operators import dimensions as dims
-from facetwise.operators import analytics, facts, reports, staging
+from facetwise.operators import analytics, buyer_journeys, buyer_sketches, day_rates, facts, reports, staging
 from facetwise.plans.warehouse import (
     Warehouse,
     build_dimensions,
@@ -91,16 +91,25 @@ def load_exchange_rates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
+def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` the view ``name`` and read it by that name."""
+    staging.publish_views(spark, {name: df})
+    return spark.table(name)
+
+
 def stg_ip(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stg_ip(spark, sources(spark, folder).ip_locations())
+    """Valid IP locations with country names, published as the view ``stg_ip``."""
+    return _publish(spark, "stg_ip", staging.stg_ip(spark, sources(spark, folder).ip_locations()))
 
 
 def stg_checkout(spark: SparkSession, folder: str) -> DataFrame:
-    return _lines(spark, folder)
+    """Located checkout lines, published as the view ``stg_checkout``."""
+    return _publish(spark, "stg_checkout", _lines(spark, folder))
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _stg_products(spark, folder)
+    """The typed and labelled catalog, published as the view ``stg_products``."""
+    return _publish(spark, "stg_products", _stg_products(spark, folder))
 
 
 def publish_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,8 +279,8 @@ def checkout_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _priced_lines(spark, folder) -> DataFrame:
-    src = sources(spark, folder)
+def _priced_lines(spark, folder, *events) -> DataFrame:
+    src = sources(spark, folder, *events)
     lines = staging.stg_checkout(spark, src.events(), src.ip_locations())
     return facts.revenue_measures(facts.attach_exchange_rate(lines, src.exchange_rates()))
 
@@ -454,7 +463,7 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     build_dimensions(wh, lines, rebuilt.stg_products)
     high_water = sinks.latest_day(spark, wh.path("fact_sale"))
     delta = fact_rows(wh, facts.select_increment(lines, high_water, 0))
-    sinks.upsert_by_key(spark, wh.path("fact_sale"), delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk")
+    sinks.upsert_by_key(spark, wh.path("fact_sale"), delta, wh.fact_loads, FACT_COLUMNS, index=wh.fact_days)
     return wh.table("fact_sale")
 
 
@@ -547,8 +556,64 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def revenue_at_day_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per currency at each day's exchange rate and at the latest one."""
+    return day_rates.revenue_at_day_rates(_lines(spark, folder), sources(spark, folder).exchange_rate_history())
+
+
+def fact_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the fact's revenue exceeds what buyers ordered, per month and currency symbol."""
+    wh = built_warehouse(spark, folder)
+    return reports.revenue_reconciliation(sources(spark, folder).events(), checkout_lines(wh), wh.table("fact_sale"))
+
+
+def preview_load_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What stored days would lose if the next delivery were loaded; nothing is changed.
+
+    Keys of the stored fact are read only from days that may hold an order of the delivery."""
+    wh = built_warehouse(spark, folder)
+    stored = sinks.stored_days(spark, wh.path("fact_sale"))
+    new = facts.checkout_time(select_increment(spark, folder))
+    new = new.select(
+        "order_id", "checkout_date",
+        keys.order_item_sk(*map(F.col, ("order_id", "product_id", "option_id", "value_id"))).alias("order_item_sk"),
+    )
+    days = wh.fact_days.days_of(new, stored)
+    return reports.load_impact(wh.table("fact_sale").where(sinks.on_days(days)), new.select("order_item_sk"))
+
+
 # ---------------------------------------------------------------- analytics
 
+def distinct_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch of buyers per day, then estimate every period from the stored ones."""
+    target = new_work_dir(spark, "daily_buyers")
+    daily = buyer_sketches.daily_buyer_sketches(fact_sale(spark, folder))
+    return buyer_sketches.buyers_by_period(sinks.write_table(daily, target, f"{target}_staging"))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by the traffic source that first or last brought the buyer."""
+    events = sources(spark, folder).events()
+    return buyer_journeys.channel_attribution(events, _priced_lines(spark, folder), CONFIG.brand)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in carts, over both deliveries, with an e-mail for a reminder."""
+    return buyer_journeys.abandoned_carts(sources(spark, folder, *BOTH_DELIVERIES).events())
+
+
+def product_cart_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices that put a product in their cart went on to buy it."""
+    events = sources(spark, folder, *BOTH_DELIVERIES).events()
+    return buyer_journeys.product_cart_conversion(events, dim_products(spark, folder))
+
+
+def sales_by_profile_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of both deliveries per dated customer profile, as it was at checkout."""
+    history = customer_history_snapshots(spark, folder)
+    return dims.sales_by_profile(_priced_lines(spark, folder, *BOTH_DELIVERIES), history)
+
+
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_daily_distinct_customers(fact_sale(spark, folder))
 
@@ -677,6 +742,6 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     streams.stream_fact_upsert(
         spark, _event_files(folder, "raw_events_next"), both.ip_locations(), wh.table("exchange_rate"),
         wh.table("dim_products"), wh.table("dim_store"), wh.path("fact_sale"), f"{wh.root}/_loads/stream",
-        f"{wh.root}/_checkpoints/fact_upsert", CONFIG,
+        f"{wh.root}/_checkpoints/fact_upsert", CONFIG, index=wh.fact_days,
     )
     return wh.table("fact_sale")

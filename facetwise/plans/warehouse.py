@@ -6,6 +6,7 @@ Stored layout under one root folder:
     dim_location/   fact_sale/checkout_date=YYYY-MM-DD/
     _work/  (staged copies and the materialized checkout lines)
     _loads/fact_sale/  (manifest and staged result of fact merges)
+    _days/fact_sale/  (which days of the fact may hold an order)
 
 Folders starting with an underscore are invisible to readers of the tables.
 """
@@ -25,6 +26,7 @@ from facetwise.operators.joins import BROADCAST_ROW_LIMIT
 from facetwise.schemas import FACT_COLUMNS
 from facetwise.session import configure
 from facetwise.sources import sinks
+from facetwise.sources.day_index import DayIndex
 from facetwise.sources.readers import Sources, validate_exchange_rates
 
 DIMENSIONS = ["dim_customers", "dim_products", "dim_date", "dim_store", "dim_location"]
@@ -53,6 +55,10 @@ class Warehouse:
     def fact_loads(self) -> str:
         return self.path("_loads/fact_sale")
 
+    @property
+    def fact_days(self) -> DayIndex:
+        return DayIndex(self.path("_days/fact_sale"))
+
     def table(self, name: str) -> DataFrame:
         if name == "fact_sale":
             return sinks.read_partitioned(self.spark, self.path(name), FACT_COLUMNS)
@@ -140,21 +146,20 @@ def load_fact(wh: Warehouse, lines: DataFrame, lookback_days: int | None = None)
     """First load when the fact is absent or empty, else an incremental merge of
     the lines dated after the stored latest day (minus ``lookback_days``).
 
-    A merge left staged by an interrupted run is finished before anything else."""
+    Re-read days are replaced whole, so that lines without a key aren't doubled.  A merge left
+    staged by an interrupted run is finished before anything else."""
     spark = wh.spark
-    lookback = wh.config.lookback_days if lookback_days is None else lookback_days
     fact_path = wh.path("fact_sale")
     sinks.resume_pending(spark, fact_path, wh.fact_loads, FACT_COLUMNS)
     high_water = sinks.latest_day(spark, fact_path)
     if high_water is None:
+        wh.fact_days.record(lines.select("order_id", dates.utc_date(F.col("time_stamp")).alias("checkout_date")))
         # Lines are clustered by day; joins that shuffle scatter them, so cluster again.
         scattered = any(wh.table(t).count() > BROADCAST_ROW_LIMIT for t in ("dim_products", "dim_store"))
-        sinks.write_partitioned(fact_rows(wh, lines), fact_path, rebalance=scattered)
+        sinks.create_partitioned(fact_rows(wh, lines), fact_path, f"{wh.work}/staged", rebalance=scattered)
         return None
-    delta = fact_rows(wh, facts.select_increment(lines, high_water, lookback))
-    return sinks.upsert_by_key(
-        spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk"
-    )
+    manifest = stage_increment(wh, lines, wh.config.lookback_days if lookback_days is None else lookback_days)
+    return sinks.publish_merge(spark, fact_path, manifest, wh.fact_loads, FACT_COLUMNS)
 
 
 def build_warehouse(
@@ -177,13 +182,19 @@ def build_warehouse(
     return wh
 
 
-def stage_increment(wh: Warehouse, lines: DataFrame, lookback_days: int = 0) -> sinks.MergeManifest | None:
+def stage_increment(wh: Warehouse, lines: DataFrame, lookback_days: int = 0) -> sinks.MergeManifest:
     """First half of an incremental load: stage the merged days, publish nothing."""
     fact_path = wh.path("fact_sale")
     high_water = sinks.latest_day(wh.spark, fact_path)
-    delta = fact_rows(wh, facts.select_increment(lines, high_water, lookback_days))
     return sinks.stage_merge(
-        wh.spark, fact_path, delta, wh.fact_loads, FACT_COLUMNS, "order_item_sk"
+        wh.spark,
+        fact_path,
+        fact_rows(wh, facts.select_increment(lines, high_water, lookback_days)),
+        wh.fact_loads,
+        FACT_COLUMNS,
+        "order_item_sk",
+        index=wh.fact_days,
+        replace_from=facts.increment_start(high_water, lookback_days),
     )
 
 

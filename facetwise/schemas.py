@@ -71,6 +71,15 @@ EXCHANGE_RATES = T.StructType(
     ]
 )
 
+RATE_HISTORY = T.StructType(
+    [
+        T.StructField("currency_raw", S),
+        T.StructField("country_short_code", S),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("exchange_rate_to_usd_amount", T.DoubleType()),
+    ]
+)
+
 # Column order of the staged checkout lines.
 CHECKOUT_LINE_COLUMNS = [n for n, _ in EVENT_SCALARS] + [
     "product_id", "price", "currency", "option_id", "option_label", "value_id", "value_label",

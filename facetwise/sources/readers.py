@@ -123,5 +123,9 @@ class Sources:
     def exchange_rates(self) -> DataFrame:
         return scan_exchange_rates(self.spark, table_path(self.folder, "exchange_rate"))
 
+    def exchange_rate_history(self) -> DataFrame:
+        """Every change of a rate, with the day from which it held."""
+        return _read(self.spark, table_path(self.folder, "exchange_rate_history"), schemas.RATE_HISTORY)
+
     def with_events(self, *names: str) -> "Sources":
         return Sources(self.spark, self.folder, tuple(names))

@@ -5,21 +5,25 @@
 * The fact is stored with one folder per checkout day.  Its writes rebalance rows
   by day, which lets adaptive execution split a very busy day over several tasks
   and pack quiet days together.
-* A keyed merge rewrites only the days it touches and is restartable: it records
-  its staged result in a manifest before it publishes any day.
+* A keyed merge searches only the days that may hold one of its keys, rewrites only those
+  it touches and is restartable: it records its staged result in a manifest before it
+  publishes any day.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise import storage
 from facetwise.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from facetwise.sources.day_index import DayIndex
 
 PARTITION_COLUMN = "checkout_date"
 
@@ -55,13 +59,21 @@ def write_table(df: DataFrame, path: str, staging_root: str, sort_by: list[str]
     if found != path:
         storage.rename(spark, found, path)
     out = df.orderBy(*sort_by) if sort_by else df
-    folder, prefix = _next_version(path)
-    version = f"{folder}/{prefix}{uuid.uuid4().hex}"
+    version = _new_version(path)
     out.write.parquet(version)
+    _take_place(spark, version, path, staging_root)
+    return spark.read.parquet(path)
+
+
+def _new_version(path: str) -> str:
+    folder, prefix = _next_version(path)
+    return f"{folder}/{prefix}{uuid.uuid4().hex}"
+
+
+def _take_place(spark: SparkSession, version: str, path: str, staging_root: str) -> None:
     if storage.exists(spark, path):
         storage.rename(spark, path, f"{staging_root.rstrip('/')}/replaced-{uuid.uuid4().hex}")
     storage.rename(spark, version, path)
-    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -87,6 +99,14 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", rebalan
     out.sortWithinPartitions(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def create_partitioned(df: DataFrame, path: str, staging_root: str, rebalance: bool = True) -> None:
+    """First load of a day-partitioned table: it appears at ``path`` once all of its days are
+    written, so a load that stops part way leaves no table and is repeated in full."""
+    version = _new_version(path)
+    write_partitioned(df, version, rebalance=rebalance)
+    _take_place(df.sparkSession, version, path, staging_root)
+
+
 def write_clustered(df: DataFrame, path: str, by: list[str] | None = None) -> None:
     """Day-partitioned, with rows inside each file sorted by ``by`` (NULLs first)."""
     by = by or ["store_sk", "customer_sk"]
@@ -99,6 +119,12 @@ def write_clustered(df: DataFrame, path: str, by: list[str] | None = None) -> No
     )
 
 
+def stored_days(spark: SparkSession, path: str) -> list[date | None]:
+    """Days that have a folder; None stands for rows without a day."""
+    values = storage.partition_values(spark, path, PARTITION_COLUMN)
+    return [None if v is None else date.fromisoformat(v) for v in values]
+
+
 def latest_day(spark: SparkSession, path: str):
     """The stored high-water mark: the latest day that holds rows, or None when the
     table is absent or holds no rows.
@@ -107,13 +133,7 @@ def latest_day(spark: SparkSession, path: str):
     counted, to skip a day whose rows all moved away (it keeps an empty file)."""
     if not storage.has_data_files(spark, path):
         return None
-    from datetime import date
-
-    days = sorted(
-        (date.fromisoformat(v) for v in storage.partition_values(spark, path, PARTITION_COLUMN) if v is not None),
-        reverse=True,
-    )
-    for day in days:
+    for day in sorted((d for d in stored_days(spark, path) if d is not None), reverse=True):
         folder = f"{path.rstrip('/')}/{PARTITION_COLUMN}={day.isoformat()}"
         if spark.read.parquet(folder).limit(1).count():
             return day
@@ -157,7 +177,8 @@ def _day_text(d) -> str | None:
     return None if d is None else d.isoformat()
 
 
-def _day_filter(days: list) -> F.Column:
+def on_days(days: Iterable[date | None]) -> F.Column:
+    """Whether a row lies on one of ``days``; None stands for rows without a day."""
     col = F.col(PARTITION_COLUMN)
     named = [d for d in days if d is not None]
     cond = col.isin(*named) if named else F.lit(False)
@@ -174,12 +195,18 @@ def stage_merge(
     columns: list[str],
     key: str,
     load_id: str | None = None,
+    index: DayIndex | None = None,
+    replace_from: date | None = None,
 ) -> MergeManifest:
     """Compute the merged content of every affected day and stage it.
 
     Target rows whose key occurs in the delta are removed and every delta row is inserted;
     NULL keys never match.  Affected days are the delta's days and the days of removed rows,
-    since the key carries no date and an update can move a row to another day."""
+    since the key carries no date and an update can move a row to another day.
+
+    With ``index`` keys are read only from the days that may hold one of the delta's orders, and
+    the delta's own days are recorded there.  With ``replace_from`` the delta holds all rows from
+    that day on, so every stored row of those days is removed, with or without a key."""
     load_id = load_id or uuid.uuid4().hex[:12]
     base = f"{work_dir.rstrip('/')}/{load_id}"
     delta.select(*columns).write.mode("overwrite").parquet(f"{base}/delta")
@@ -192,15 +219,23 @@ def stage_merge(
     days = {r[0] for r in d.select(PARTITION_COLUMN).distinct().collect()}
     if target_exists:
         target = read_partitioned(spark, target_path, columns)
-        # Days holding a matching key: only the key column is read from the whole table.
-        moved = target.select(key, PARTITION_COLUMN).join(delta_keys, F.col(key) == F.col("_k"), "left_semi")
+        stored = stored_days(spark, target_path)
+        if replace_from is not None:
+            days |= {day for day in stored if day is not None and day >= replace_from}
+        # Which of the other days hold a matching key: only the key column is read there.
+        searched = set(stored if index is None else index.days_of(d, stored)) - days
+        moved = target.where(on_days(searched)).join(delta_keys, F.col(key) == F.col("_k"), "left_semi")
         days |= {r[0] for r in moved.select(PARTITION_COLUMN).distinct().collect()}
         day_list = sorted(days, key=lambda x: (x is None, x))
-        kept = target.where(_day_filter(day_list)).join(delta_keys, target[key] == F.col("_k"), "left_anti")
+        kept = target.where(on_days(day_list)).join(delta_keys, target[key] == F.col("_k"), "left_anti")
+        if replace_from is not None:
+            kept = kept.where(F.col(PARTITION_COLUMN).isNull() | (F.col(PARTITION_COLUMN) < F.lit(replace_from)))
         result = kept.unionByName(d)
     else:
         day_list = sorted(days, key=lambda x: (x is None, x))
         result = d
+    if index is not None:
+        index.record(d)
     # Rows that a shuffled join has scattered are gathered by day again, so that the number
     # of files per day stays small.
     write_partitioned(result, f"{base}/result", rebalance=keys.count() > BROADCAST_ROW_LIMIT)
@@ -259,14 +294,19 @@ def upsert_by_key(
     work_dir: str,
     columns: list[str],
     key: str = "order_item_sk",
+    index: DayIndex | None = None,
+    replace_from: date | None = None,
 ) -> MergeManifest:
-    """Merge ``delta`` into the day-partitioned table at ``target_path`` by key.
+    """Merge ``delta`` into the day-partitioned table at ``target_path`` by key, as
+    ``stage_merge`` describes.
 
     A merge that a previous run staged but did not finish is completed first."""
     pending = read_manifest(spark, work_dir)
     if pending is not None and pending.status != "done":
         publish_merge(spark, target_path, pending, work_dir, columns)
-    manifest = stage_merge(spark, target_path, delta, work_dir, columns, key)
+    manifest = stage_merge(
+        spark, target_path, delta, work_dir, columns, key, index=index, replace_from=replace_from
+    )
     return publish_merge(spark, target_path, manifest, work_dir, columns)
 
 
