@@ -16,7 +16,16 @@ from facetwise import storage
 from facetwise.config import WarehouseConfig
 from facetwise.functions import classify, codes, keys, parsing
 from facetwise.operators import dimensions as dims
-from facetwise.operators import analytics, buyer_journeys, buyer_sketches, day_rates, facts, reports, staging
+from facetwise.operators import (
+    analytics,
+    buyer_journeys,
+    buyer_sketches,
+    day_rates,
+    facts,
+    recommendations,
+    reports,
+    staging,
+)
 from facetwise.plans.warehouse import (
     Warehouse,
     build_dimensions,
@@ -614,6 +623,13 @@ def sales_by_profile_at_sale(spark: SparkSession, folder: str) -> DataFrame:
     return dims.sales_by_profile(_priced_lines(spark, folder, *BOTH_DELIVERIES), history)
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten catalog products for each customer that they haven't bought yet."""
+    src = sources(spark, folder)
+    catalog = src.products().where(F.col("product_id").isNotNull())
+    return recommendations.recommend_products(recommendations.interests(src.events()), catalog)
+
+
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_daily_distinct_customers(fact_sale(spark, folder))
 
