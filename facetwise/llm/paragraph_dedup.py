@@ -1,9 +1,12 @@
-"""Removal of paragraphs that repeat, exactly or nearly, within and across documents.
+"""Removal of passages that repeat, exactly or nearly, within and across documents.
 
 A paragraph is a long line, or a run of shorter ones up to a blank or long line, as in text
-wrapped at a fixed width.  MinHash signatures of its word shingles are cut into bands, tuned so
-that a pair at the similarity threshold shares a band almost surely; colliding paragraphs are
-compared by exact Jaccard similarity, and of every connected group the first one stays.
+wrapped at a fixed width.  Paragraphs are cut further into units of about a dozen words, at
+places that the words around them choose, so a passage falls into the same units wherever it
+stands.  MinHash signatures of the units' word shingles are cut into bands, tuned so that a pair
+at the similarity threshold shares a band almost surely; colliding units are compared by exact
+Jaccard similarity, and of every connected group the first one stays.  Neighbouring repeats are
+one passage.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwise.llm.ngram_join import SKETCH_WORDS, Similarity, describe_sets, group_similar, texts_of
@@ -20,7 +23,9 @@ from facetwise.llm.tables import Stage, prepare
 from facetwise.llm.text import mix, shingle_hashes, word_bounds, word_hashes
 
 RECALL = 0.999  # share of pairs at the threshold that must share a band
-BAND_ROWS = 4
+BAND_ROWS = 2
+REACH = 6  # words on either side that decide whether a unit ends
+EDITED = 3  # units in a row that an edit inside a repeated passage may change
 _BLOCK = 1 << 15  # shingles hashed at once
 
 
@@ -42,19 +47,56 @@ def cut_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, int, int,
             yield at, 1, n, line
 
 
-def _cut(min_words: int):
+def unit_ends(hashes: np.ndarray, shortest: int) -> np.ndarray:
+    """Word numbers before which a paragraph with these word hashes is cut, and its end.
+
+    A unit ends where the hash of two words in a row is the least within REACH words, so that
+    a change further away moves no cut.  Every unit has at least ``shortest`` words, REACH at most."""
+    total = len(hashes)
+    marks = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+    padded = np.full(len(marks) + 2 * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
+    padded[REACH : REACH + len(marks)] = marks
+    least = np.ones(len(marks), dtype=bool)
+    for step in range(1, REACH + 1):
+        before, after = padded[REACH - step :][: len(marks)], padded[REACH + step :][: len(marks)]
+        least &= (marks < before) & (marks <= after)
+    cuts = np.flatnonzero(least) + 1
+    return np.append(cuts[(cuts >= shortest) & (cuts <= total - shortest)], total)
+
+
+def cut_units(text: bytes, min_words: int, shortest: int) -> Iterator[tuple[int, int, int, int]]:
+    """(unit number, first byte, end, words) of the units of all paragraphs of at least
+    ``min_words`` words.  Numbers leave a gap between paragraphs."""
+    starts, ends = word_bounds(text)
+    hashes = word_hashes(text)
+    lines = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), len(text))
+    line_ends = np.searchsorted(starts, lines)
+    number = 0
+    for line, size, words, _ in cut_paragraphs(text, min_words):
+        first = int(line_ends[line - 1]) if line else 0
+        low = first
+        for high in unit_ends(hashes[first : first + words], shortest) + first:
+            yield number, int(starts[low]), int(ends[high - 1]), int(high - low)
+            number, low = number + 1, high
+        number += EDITED + 1
+
+
+def _cut(min_words: int, shortest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                (row, *part)
-                for row, text in enumerate(batch.column(2))
-                for part in cut_paragraphs(text.as_py() or b"", min_words)
-            ]
-            if found:
-                row, line, size, words, texts = zip(*found)
-                own = batch.select([0, 1]).take(pa.array(row))
-                columns = [*own.columns, *(pa.array(c, pa.int32()) for c in (line, size, words)), pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "line", "n_lines", "n_words", "text"])
+            rows, parts, texts = [], [], []
+            for row, text in enumerate(batch.column(2)):
+                data = text.as_py() or b""
+                for part in cut_units(data, min_words, shortest):
+                    rows.append(row)
+                    parts.append(part)
+                    texts.append(data[part[1] : part[2]])
+            if rows:
+                own = batch.select([0, 1]).take(pa.array(rows))
+                columns = [*own.columns, *(pa.array(c, pa.int32()) for c in zip(*parts)), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(
+                    columns, names=["doc_id", "text_key", "unit", "begin", "end", "n_words", "text"]
+                )
 
     return run
 
@@ -105,26 +147,30 @@ def _sign(rule: Similarity):
     return run
 
 
-def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similarity = Similarity()) -> DataFrame:
-    """Paragraphs to remove: one row per paragraph of at least ``min_words`` words that
-    repeats one kept elsewhere.
+def repeated_passages(documents: DataFrame, min_words: int = 20, rule: Similarity = Similarity()) -> DataFrame:
+    """Passages to remove: one row per passage of at least ``min_words`` words that repeats text
+    kept elsewhere.
 
-    Returns doc_id, text_key (xxhash64 of the document's text), line (its first, from 0),
-    n_lines, n_words, kept_doc_id and kept_line.  The first paragraph by (doc_id, line) of every group is kept.
-    NULL and empty texts have no paragraphs; repeated rows count as one document, and rows
+    Returns doc_id, text_key (xxhash64 of the document's text), begin and end (its bytes in the
+    UTF-8 text), n_words and kept_doc_id.  Of every group of similar units the first by doc_id
+    and place is kept.  Up to EDITED changed units inside a passage go with it when those on either
+    side repeat units of one document that lie as far apart.  A repeated line or paragraph is found whole; of a passage inside
+    longer text up to a unit at either end may stay.
+
+    NULL and empty texts have no passages; repeated rows count as one document, and rows
     with equal doc_id but other texts as different ones.  ``min_words`` is at least the
     shingle length.
     """
     spark = prepare(documents.sparkSession)
-    stage = Stage(spark, "paragraphs")
+    stage = Stage(spark, "passages")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    lines = texts.mapInArrow(
-        _cut(max(min_words, rule.words)),
-        f"doc_id {kind}, text_key long, line int, n_lines int, n_words int, text binary",
+    units = texts.mapInArrow(
+        _cut(max(min_words, rule.words), rule.words),
+        f"doc_id {kind}, text_key long, unit int, begin int, end int, n_words int, text binary",
     ).withColumn("key", F.xxhash64("text"))
-    places = stage.write(lines.drop("text"))
-    rows = lines.select("doc_id", "key", "text")
+    places = stage.write(units.drop("text"))
+    rows = units.select("doc_id", "key", "text")
     classes = stage.write(places.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
 
@@ -136,7 +182,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
 
     groups = group_similar(stage, signed, rows, classes, rule, describe)
 
-    place = F.struct("doc_id", "text_key", "line")
+    place = F.struct("doc_id", "text_key", "unit")
     members = places.join(groups, places["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     kept = (
         members.groupBy("root")
@@ -144,30 +190,48 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 20, rule: Similar
         .filter(~F.col("kept").eqNullSafe(F.col("last")))
         .select("root", "kept")
     )
-    return (
+    repeats = (
         members.join(kept, "root")
         .filter(~place.eqNullSafe(F.col("kept")))
-        .select(
-            "doc_id",
-            "text_key",
-            "line",
-            "n_lines",
-            "n_words",
-            F.col("kept.doc_id").alias("kept_doc_id"),
-            F.col("kept.line").alias("kept_line"),
-        )
+        .select("doc_id", "text_key", "unit", "begin", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.unit").alias("kept_unit"))
         .distinct()
     )
+    # The units of one text, which a single row has held anyway.
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("unit")
+    step = F.col("unit") - F.lag("unit").over(in_text)
+    kept_step = F.col("kept_unit") - F.lag("kept_unit").over(in_text)
+    edited = F.col("kept_doc_id").eqNullSafe(F.lag("kept_doc_id").over(in_text)) & (F.abs(step - kept_step) <= 1)
+    opens = F.coalesce((step > EDITED + 1) | ((step > 1) & ~edited), F.lit(True))
+    return (
+        repeats.withColumn("opens", opens.cast("int"))
+        .withColumn("passage", F.sum("opens").over(in_text))
+        .groupBy("doc_id", "text_key", "passage")
+        .agg(
+            F.min("begin").alias("begin"),
+            F.max("end").alias("end"),
+            F.sum("n_words").alias("n_words"),
+            F.min("kept_doc_id").alias("kept_doc_id"),
+        )
+        .filter(F.col("n_words") >= min_words)
+        .drop("passage")
+    )
 
 
-def remove_paragraphs(documents: DataFrame, removals: DataFrame) -> DataFrame:
-    """The documents, in all their columns, without the paragraphs in ``removals``; a document
-    that loses every paragraph keeps its row with an empty text."""
-    lines = removals.select("doc_id", "text_key", F.explode(F.expr("sequence(line, line + n_lines - 1)")).alias("line"))
-    gone = lines.groupBy(F.col("doc_id").alias("of"), "text_key").agg(F.collect_set("line").alias("gone"))
+def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    """The documents, in all their columns, without ``passages`` and the white space after them;
+    a document that loses all of its text keeps its row with an empty one."""
+    gone = passages.groupBy(F.col("doc_id").alias("of"), "text_key").agg(
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("gone")
+    )
     rows = documents.alias("d").join(
         gone.alias("g"), F.expr("d.doc_id <=> g.of AND xxhash64(d.text) = g.text_key"), "left"
     )
-    rest = F.filter(F.split("d.text", "\n"), lambda _, i: ~F.array_contains("g.gone", i))
-    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(F.array_join(rest, "\n"))
+    rest = F.expr(
+        """concat(
+            cast(substring(cast(d.text AS binary), 1, g.gone[0].begin) AS string),
+            array_join(transform(g.gone, (p, i) -> ltrim(' \\t\\r\\n', cast(
+                substring(cast(d.text AS binary), p.end + 1,
+                          coalesce(get(g.gone, i + 1).begin, octet_length(d.text)) - p.end) AS string))), ''))"""
+    )
+    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(rest)
     return rows.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])

@@ -7,13 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.llm import paragraph_dedup
 from facetwise.llm.ball_codes import encode_vectors
 from facetwise.llm.class_lm import score_documents, train_class_model
 from facetwise.llm.html_text import extract_text, train_labeller
 from facetwise.llm.ngram_join import Similarity, link_documents
 from facetwise.llm.nn_descent import nearest_neighbours
 from facetwise.llm.packing import pack_documents
-from facetwise.llm.paragraph_dedup import repeated_paragraphs
 from facetwise.llm.phrase_index import contaminated_documents
 from facetwise.llm.piece_bpe import encode_documents
 from facetwise.llm.quality_rules import judge_documents
@@ -109,8 +109,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that repeats one kept in an earlier document or line."""
-    return repeated_paragraphs(_table(spark, folder, "documents")).drop("text_key")
+    """Every passage that repeats text kept in an earlier document or place."""
+    return paragraph_dedup.repeated_passages(_table(spark, folder, "documents")).drop("text_key")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

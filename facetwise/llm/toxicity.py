@@ -1,8 +1,9 @@
 """Toxicity scores from weak supervision.
 
-Many voters (insult lexicons, patterns, and term lists mined from labelled documents) each say
-toxic or nothing.  A generative model with a hidden true label estimates how accurate they are
-and how much they repeat each other, and turns their votes into posterior labels.  A sparse
+Many voters (insult lexicons, patterns, term lists mined from labelled documents, and the
+annotators behind known labels) each say toxic or nothing.  A generative model with a hidden true
+label estimates how accurate they are and how much they repeat each other, and turns their votes
+into posterior labels.  A sparse
 linear classifier on word and word-start features, trained on those posteriors, then scores
 every document, also where no voter speaks.  Each term of the training documents has a weight
 of its own, so words never seen in training leave a score as it is.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,32 +38,47 @@ PATTERNS = {
     "chorus": r"(?is)\b(?:" + "|".join(INSULTS) + r")\b.*\b(?:" + "|".join(INSULTS) + r")\b",
 }
 MINED_VOTERS = 8
-ANNOTATOR_ODDS = 4.0  # log odds that a known label adds: annotators vote too, and err seldom
 PENALTY = 0.0001  # on the absolute weights, per mean loss of a document
 STARTS = (4, 6)  # lengths of the word starts used as features besides whole words
+FIRST_TERMS = 10  # times PENALTY: pull on the loss from which a term is fitted at once
 
 
 @dataclass
 class LabelModel:
-    """P(vote | label) of each voter, the prior, and each voter's weight after discounting
-    what it shares with others."""
+    """P(vote | label) of each voter, the prior, and each voter's weight after discounting what it
+    shares with others.  ``annotators`` is P(known label is toxic | label)."""
 
     prior: float
     rates: np.ndarray  # voters x (clean, toxic)
     weights: np.ndarray
+    annotators: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        spoken = np.log(self.rates[:, 1] / self.rates[:, 0])
-        silent = np.log((1 - self.rates[:, 1]) / (1 - self.rates[:, 0]))
-        odds = np.log(self.prior / (1 - self.prior)) + votes @ (self.weights * spoken) + (1 - votes) @ (self.weights * silent)
-        return 1 / (1 + np.exp(-odds))
+    def evidence(self) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds of toxic: at first, for each voter that speaks, for each silent one, and for
+        a known label (clean, toxic)."""
+
+        def odds(rates: np.ndarray) -> np.ndarray:
+            return np.log(rates[..., 1] / rates[..., 0])
+
+        first = float(np.log(self.prior / (1 - self.prior)))
+        known = np.array([odds(1 - self.annotators), odds(self.annotators)])
+        return first, self.weights * odds(self.rates), self.weights * odds(1 - self.rates), known
+
+    def posterior(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        first, spoken, silent, known = self.evidence()
+        told = np.where(np.isnan(labels), 0, np.where(labels == 1, known[1], known[0]))
+        return 1 / (1 + np.exp(-(first + votes @ spoken + (1 - votes) @ silent + told)))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 50) -> LabelModel:
     """Expectation maximization over vote patterns (rows of 0/1) and how often they occur.
-    ``labels`` is 0 or 1 where known and NaN elsewhere."""
+
+    The true label stays hidden.  ``labels`` is what annotators said, 0 or 1, and NaN where they
+    said nothing; they are one more voter, whose reliability is estimated like all others."""
     known = ~np.isnan(labels)
-    share = np.where(known, labels, np.minimum(0.95, 0.05 + 0.45 * votes.sum(axis=1)))
+    said = np.where(known, labels, 0)
+    share = np.minimum(0.95, 0.05 + 0.45 * votes.sum(axis=1))
+    share = np.where(known, 0.1 + 0.8 * said, share)  # only a start, which tells the sides apart
     model = None
     for _ in range(passes):
         mass = np.stack([counts * (1 - share), counts * share])
@@ -78,8 +94,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, p
             np.fill_diagonal(overlap, 0)
             repeats += overlap.sum(axis=1) * total[side] / total.sum()
         prior = float(np.clip((total[1] + 1) / (total.sum() + 2), 1e-4, 1 - 1e-4))
-        model = LabelModel(prior, rates, 1 / (1 + repeats))
-        share = np.where(known, labels, model.posterior(votes))
+        annotators = (mass @ (known * said) + np.array([0.1, 1.9])) / (mass @ known + 2.0)
+        model = LabelModel(prior, rates, 1 / (1 + repeats), np.clip(annotators, 1e-4, 1 - 1e-4))
+        share = model.posterior(votes, labels)
     return model
 
 
@@ -130,10 +147,8 @@ def posterior_labels(sample: DataFrame) -> DataFrame:
     votes = np.array([r["votes"] for r in patterns], dtype=float)
     labels = np.array([np.nan if r["label"] is None else r["label"] for r in patterns], dtype=float)
     model = fit_label_model(votes, np.array([r["count"] for r in patterns], dtype=float), labels)
-    spoken = model.weights * np.log(model.rates[:, 1] / model.rates[:, 0])
-    silent = model.weights * np.log((1 - model.rates[:, 1]) / (1 - model.rates[:, 0]))
-    odds = F.lit(float(np.log(model.prior / (1 - model.prior))))
-    odds = odds + F.when(F.col("label") == 1, ANNOTATOR_ODDS).when(F.col("label") == 0, -ANNOTATOR_ODDS).otherwise(0.0)
+    first, spoken, silent, known = model.evidence()
+    odds = F.lit(first) + F.when(F.col("label") == 1, float(known[1])).when(F.col("label") == 0, float(known[0])).otherwise(0.0)
     for i in range(votes.shape[1]):
         odds = odds + F.when(F.get("votes", F.lit(i)) == 1, float(spoken[i])).otherwise(float(silent[i]))
     return voted.withColumn("posterior", 1 / (1 + F.exp(-odds)))
@@ -160,24 +175,42 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
     size = sample.count()
     if not size:
         return None
-    judged = posterior_labels(sample).select("terms", "posterior")
+    return _fit_classifier(stage, stage.write(posterior_labels(sample).select("terms", "posterior")), size)
+
+
+def _fit_classifier(stage: Stage, judged: DataFrame, size: int) -> PipelineModel:
+    """Sparse logistic regression of ``posterior`` on all terms.
+
+    Only few of them get a weight, so the driver holds only terms that may: those that pull on the
+    mean loss most, then any whose pull exceeds the penalty although its weight is zero.  Once
+    there is none, the model is the one that fitting all terms at once gives."""
     sides = F.explode(
         F.array(
             F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")),
         )
     )
-    # A term moves the mean loss by at most its share of the documents.  Where that is below
-    # the penalty its weight is zero, so leaving such terms out changes no score.
-    least = int(0.999 * PENALTY * size) + 1
-    vectorizer = CountVectorizer(
-        vocabSize=(1 << 31) - 1, minDF=least, binary=True, inputCol="terms", outputCol="features"
-    ).fit(sample)
-    rows = stage.write(vectorizer.transform(judged).select("features", sides.alias("side")).select("features", "side.*").filter("weight > 0.001"))
-    regression = LogisticRegression(
-        weightCol="weight", elasticNetParam=1.0, regParam=PENALTY, maxIter=100, standardization=False
-    ).fit(rows)
-    return PipelineModel([vectorizer, regression])
+    mean = judged.agg(F.avg("posterior")).first()[0]
+    guessed = judged.select("terms", (F.lit(mean) - F.col("posterior")).alias("error"))
+    fitted: list[str] = []
+    least = FIRST_TERMS * PENALTY
+    model = None
+    while True:
+        pulls = guessed.select("error", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("error").alias("pull"))
+        strong = pulls.filter(F.abs("pull") > least * size).select("term").collect()
+        more = sorted({r["term"] for r in strong} - set(fitted))
+        if model is not None and not more:
+            return model
+        fitted += more or [" "]  # a model needs a term; no text has this one
+        vectorizer = CountVectorizerModel.from_vocabulary(fitted, inputCol="terms", outputCol="features", binary=True)
+        rows = vectorizer.transform(judged).select("features", sides.alias("side")).select("features", "side.*")
+        regression = LogisticRegression(
+            weightCol="weight", elasticNetParam=1.0, regParam=PENALTY, maxIter=100, standardization=False
+        ).fit(stage.write(rows.filter("weight > 0.001")))
+        model = PipelineModel([vectorizer, regression])
+        guess = F.get(vector_to_array("probability"), F.lit(1))
+        guessed = stage.write(model.transform(judged).select("terms", (guess - F.col("posterior")).alias("error")))
+        least = 1.05 * PENALTY
 
 
 def score_toxicity(documents: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -12,7 +12,31 @@ from pyspark.sql import functions as F
 from facetwise.llm.class_lm import score_documents, train_class_model
 from facetwise.llm.html_text import MARKED, Block, BlockReader, Labeller, extract_text, train_labeller, training_page
 from facetwise.llm.nn_descent import nearest_neighbours
-from facetwise.llm.toxicity import score_toxicity, train_toxicity
+from facetwise.llm.toxicity import fit_label_model, score_toxicity, train_toxicity
+
+
+def test_label_model_recovers_voters_without_labels():
+    """Made-up voters of known accuracy, the last one copying the first."""
+    rng = np.random.default_rng(3)
+    truth = rng.random(40_000) < 0.2
+    hits, slips = np.array([0.9, 0.7, 0.6, 0.8]), np.array([0.02, 0.05, 0.01, 0.1])
+    votes = rng.random((len(truth), 4)) < np.where(truth[:, None], hits, slips)
+    patterns, counts = np.unique(np.c_[votes, votes[:, 0]].astype(float), axis=0, return_counts=True)
+    model = fit_label_model(patterns[:, :4], counts, np.full(len(patterns), np.nan), passes=200)
+    assert np.allclose(model.rates[:, 1], hits, atol=0.05) and np.allclose(model.rates[:, 0], slips, atol=0.02)
+    assert abs(model.prior - 0.2) < 0.02
+    copied = fit_label_model(patterns, counts, np.full(len(patterns), np.nan))
+    assert copied.weights[0] < 0.6 < copied.weights[1]
+
+
+def test_annotators_are_judged_too():
+    rng = np.random.default_rng(4)
+    truth = rng.random(40_000) < 0.3
+    votes = (rng.random((len(truth), 4)) < np.where(truth[:, None], 0.85, 0.03)).astype(float)
+    labels = np.where(rng.random(len(truth)) < 0.8, truth, ~truth).astype(float)  # a fifth is wrong
+    labels[::2] = np.nan
+    model = fit_label_model(votes, np.ones(len(truth)), labels)
+    assert np.allclose(model.annotators, [0.2, 0.8], atol=0.03)
 
 
 def test_toxicity_on_held_out_documents(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetwise.llm import ngram_join, packing, piece_bpe, quality_rules
-from facetwise.llm.paragraph_dedup import remove_paragraphs, repeated_paragraphs
+from facetwise.llm.paragraph_dedup import remove_passages, repeated_passages
 from facetwise.llm.sharding import shard_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, key long"
@@ -131,12 +131,12 @@ def test_pieces_equal_the_library():
 def test_repeated_paragraphs_go_and_the_first_stays(spark):
     rng = random.Random(6)
     shared, own = sentence(rng, 60), [sentence(rng, 40) for _ in range(6)]
-    near = " ".join([*shared.split()[:-1], "changed"])
+    near = " ".join([*shared.split()[:30], "changed", *shared.split()[31:]])
     texts = [f"{own[0]}\n{shared}", f"{shared}\n{own[1]}", f"{own[2]}\n{near}\nshort line", own[3], None, "", "short line"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    removals = repeated_paragraphs(docs)
-    assert sorted((r["doc_id"], r["line"], r["kept_doc_id"]) for r in removals.collect()) == [(1, 0, 0), (2, 1, 0)]
-    after = {r["doc_id"]: r["text"] for r in remove_paragraphs(docs, removals).collect()}
+    removals = repeated_passages(docs)
+    assert sorted((r["doc_id"], r["kept_doc_id"]) for r in removals.collect()) == [(1, 0), (2, 0)]
+    after = {r["doc_id"]: r["text"] for r in remove_passages(docs, removals).collect()}
     assert after == dict(enumerate([texts[0], own[1], f"{own[2]}\nshort line", own[3], None, "", "short line"]))
 
 
@@ -150,11 +150,33 @@ def test_repeated_passage_of_wrapped_lines_goes(spark):
     shared, own = sentence(rng, 200), [sentence(rng, 50) for _ in range(3)]
     texts = [f"{wrapped(own[0], 12)}\n\n{wrapped(shared, 12)}", f"{wrapped(shared, 9)}\n\n{wrapped(own[1], 12)}", f"{own[2]}\n{shared}\nend"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    removals = repeated_paragraphs(docs)
-    got = sorted((r["doc_id"], r["line"], r["n_lines"], r["kept_doc_id"], r["kept_line"]) for r in removals.collect())
-    assert got == [(1, 0, 23, 0, 6), (2, 1, 1, 0, 6)]
-    after = {r["doc_id"]: r["text"] for r in remove_paragraphs(docs, removals).collect()}
-    assert after == {0: texts[0], 1: f"\n{wrapped(own[1], 12)}", 2: f"{own[2]}\nend"}
+    after = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeated_passages(docs)).collect()}
+    assert after == {0: texts[0], 1: wrapped(own[1], 12), 2: f"{own[2]}\nend"}
+
+
+def test_shared_runs_of_fifty_words_are_found_anywhere(spark):
+    """Against brute force: every pair of texts with 50 words in a row in common, inside lines
+    that differ otherwise, loses them in one of the two, and nothing else is removed."""
+    rng = random.Random(10)
+    vocabulary = [f"é{i}" for i in range(3000)]
+
+    def text(n):
+        return [rng.choice(vocabulary) for _ in range(n)]
+
+    passages = [text(rng.randint(52, 90)) for _ in range(30)]
+    docs = [" ".join(text(rng.randint(0, 80)) + (rng.choice(passages) if i % 2 else []) + text(rng.randint(0, 80))) for i in range(120)]
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    after = {r["doc_id"]: r["text"] for r in remove_passages(frame, repeated_passages(frame)).collect()}
+    before, left = [runs(t) for t in docs], [runs(after[i]) for i in range(len(docs))]
+    pairs = [(i, j) for i in range(len(docs)) for j in range(i) if before[i] & before[j]]
+    assert len(pairs) > 40 and sum(bool(left[i] & left[j]) for i, j in pairs) <= 0.02 * len(pairs)
+    alone = [i for i in range(len(docs)) if not any(i in p for p in pairs)]
+    assert all(after[i] == docs[i] for i in alone)
 
 
 def test_shards_are_balanced_and_numbered(spark):
@@ -173,6 +195,6 @@ def test_empty_tables(docs):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (
         ngram_join.link_documents(none), ngram_join.keep_one_per_group(none), quality_rules.judge_documents(none),
-        packing.pack_documents(none, tokenizer), repeated_paragraphs(none), shard_documents(none, 5),
+        packing.pack_documents(none, tokenizer), repeated_passages(none), remove_passages(none, repeated_passages(none)), shard_documents(none, 5),
     ):
         assert result.count() == 0
