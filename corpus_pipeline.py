@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from facetwise.llm.ngram_join import keep_one_per_group
 from facetwise.llm.packing import pack_documents
-from facetwise.llm.paragraph_dedup import remove_paragraphs, repeated_paragraphs
+from facetwise.llm.paragraph_dedup import remove_passages, repeated_passages
 from facetwise.llm.quality_rules import judge_documents
 from facetwise.llm.tables import Stage, prepare
 from facetwise.llm.toxicity import score_toxicity, train_toxicity
@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return keep_one_per_group(docs)
 
 
-def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without paragraphs that an earlier one holds."""
-    cleaned = remove_paragraphs(docs, repeated_paragraphs(docs))
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without passages that an earlier one holds."""
+    cleaned = remove_passages(docs, repeated_passages(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -50,7 +50,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("quality rules", drop_low_quality),
     ("n-gram join", drop_near_duplicates),
-    ("paragraph dedup", drop_repeated_paragraphs),
+    ("paragraph dedup", drop_repeated_passages),
     ("packing", pack),
 ]
 
