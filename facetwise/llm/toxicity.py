@@ -38,6 +38,7 @@ PATTERNS = {
     "chorus": r"(?is)\b(?:" + "|".join(INSULTS) + r")\b.*\b(?:" + "|".join(INSULTS) + r")\b",
 }
 MINED_VOTERS = 8
+ANNOTATOR_ERRORS = 0.01  # annotators are taken to err at most this often
 PENALTY = 0.0001  # on the absolute weights, per mean loss of a document
 STARTS = (4, 6)  # lengths of the word starts used as features besides whole words
 FIRST_TERMS = 10  # times PENALTY: pull on the loss from which a term is fitted at once
@@ -74,7 +75,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, p
     """Expectation maximization over vote patterns (rows of 0/1) and how often they occur.
 
     The true label stays hidden.  ``labels`` is what annotators said, 0 or 1, and NaN where they
-    said nothing; they are one more voter, whose reliability is estimated like all others."""
+    said nothing; they are one more voter, of estimated but high reliability."""
     known = ~np.isnan(labels)
     said = np.where(known, labels, 0)
     share = np.minimum(0.95, 0.05 + 0.45 * votes.sum(axis=1))
@@ -95,7 +96,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, p
             repeats += overlap.sum(axis=1) * total[side] / total.sum()
         prior = float(np.clip((total[1] + 1) / (total.sum() + 2), 1e-4, 1 - 1e-4))
         annotators = (mass @ (known * said) + np.array([0.1, 1.9])) / (mass @ known + 2.0)
-        model = LabelModel(prior, rates, 1 / (1 + repeats), np.clip(annotators, 1e-4, 1 - 1e-4))
+        annotators = np.clip(annotators, [1e-4, 1 - ANNOTATOR_ERRORS], [ANNOTATOR_ERRORS, 1 - 1e-4])
+        model = LabelModel(prior, rates, 1 / (1 + repeats), annotators)
         share = model.posterior(votes, labels)
     return model
 

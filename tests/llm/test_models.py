@@ -29,14 +29,15 @@ def test_label_model_recovers_voters_without_labels():
     assert copied.weights[0] < 0.6 < copied.weights[1]
 
 
-def test_annotators_are_judged_too():
+def test_votes_can_overrule_a_label():
     rng = np.random.default_rng(4)
-    truth = rng.random(40_000) < 0.3
-    votes = (rng.random((len(truth), 4)) < np.where(truth[:, None], 0.85, 0.03)).astype(float)
-    labels = np.where(rng.random(len(truth)) < 0.8, truth, ~truth).astype(float)  # a fifth is wrong
+    truth = rng.random(20_000) < 0.3
+    votes = (rng.random((len(truth), 6)) < np.where(truth[:, None], 0.85, 0.03)).astype(float)
+    labels = np.where(rng.random(len(truth)) < 0.995, truth, ~truth).astype(float)
     labels[::2] = np.nan
     model = fit_label_model(votes, np.ones(len(truth)), labels)
-    assert np.allclose(model.annotators, [0.2, 0.8], atol=0.03)
+    judged = model.posterior(np.array([[1.0] * 6, [0.0] * 6, [0.0] * 6]), np.array([0, 0, np.nan]))
+    assert judged[0] > 0.5 > judged[2] > judged[1]
 
 
 def test_toxicity_on_held_out_documents(spark):
