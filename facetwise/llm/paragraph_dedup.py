@@ -22,80 +22,77 @@ from facetwise.llm.ngram_join import SKETCH_WORDS, Similarity, describe_sets, gr
 from facetwise.llm.tables import Stage, prepare
 from facetwise.llm.text import mix, shingle_hashes, word_bounds, word_hashes
 
-RECALL = 0.999  # share of pairs at the threshold that must share a band
-BAND_ROWS = 2
+# Share of unit pairs at the threshold that must share a band.  A passage has several units, and one
+# that is missed between others is bridged.
+RECALL = 0.9
+BAND_ROWS = 4
 REACH = 6  # words on either side that decide whether a unit ends
 EDITED = 3  # units in a row that an edit inside a repeated passage may change
 _BLOCK = 1 << 15  # shingles hashed at once
 
 
-def cut_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """(first line, lines, words, text) of every paragraph of at least ``min_words`` words.
-    Lines that long stand alone; shorter ones belong together until a blank or long one."""
-    held: list[bytes] = []
-    words = 0
-    for at, line in enumerate([*text.split(b"\n"), b""]):
-        n = len(line.split())
-        if 0 < n < min_words:
-            held.append(line)
-            words += n
-            continue
-        if words >= min_words:
-            yield at - len(held), len(held), words, b"\n".join(held)
-        held, words = [], 0
-        if n:
-            yield at, 1, n, line
-
-
-def unit_ends(hashes: np.ndarray, shortest: int) -> np.ndarray:
-    """Word numbers before which a paragraph with these word hashes is cut, and its end.
-
-    A unit ends where the hash of two words in a row is the least within REACH words, so that
-    a change further away moves no cut.  Every unit has at least ``shortest`` words, REACH at most."""
-    total = len(hashes)
-    marks = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
-    padded = np.full(len(marks) + 2 * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
-    padded[REACH : REACH + len(marks)] = marks
-    least = np.ones(len(marks), dtype=bool)
-    for step in range(1, REACH + 1):
-        before, after = padded[REACH - step :][: len(marks)], padded[REACH + step :][: len(marks)]
-        least &= (marks < before) & (marks <= after)
-    cuts = np.flatnonzero(least) + 1
-    return np.append(cuts[(cuts >= shortest) & (cuts <= total - shortest)], total)
+def number_paragraphs(line_words: np.ndarray, min_words: int) -> np.ndarray:
+    """The paragraph of every line, from its number of words.  Lines of ``min_words`` stand alone;
+    shorter ones belong together until a blank or long one."""
+    alone = (line_words >= min_words) | (line_words == 0)
+    opens = alone.copy()
+    opens[1:] |= alone[:-1]
+    return np.cumsum(opens)
+
 
+def cut_units(text: bytes, min_words: int, shortest: int) -> tuple[np.ndarray, ...]:
+    """(unit numbers, first bytes, ends, words) of the units of all paragraphs of at least
+    ``min_words`` words.  Numbers leave a gap between paragraphs.
 
-def cut_units(text: bytes, min_words: int, shortest: int) -> Iterator[tuple[int, int, int, int]]:
-    """(unit number, first byte, end, words) of the units of all paragraphs of at least
-    ``min_words`` words.  Numbers leave a gap between paragraphs."""
+    A unit ends where the hash of two words in a row is the least within REACH words of its
+    paragraph, so that a change further away moves no cut.  It has ``shortest`` words or more."""
     starts, ends = word_bounds(text)
+    total = len(starts)
+    if total < min_words:
+        return (np.empty(0, dtype=np.int64),) * 4
+    breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10)
+    line = np.searchsorted(breaks, starts)
+    paragraph = number_paragraphs(np.bincount(line, minlength=len(breaks) + 1), min_words)[line]
+    opens = np.append(True, paragraph[1:] != paragraph[:-1])
+    paragraph = np.cumsum(opens) - 1
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], total)
+
     hashes = word_hashes(text)
-    lines = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), len(text))
-    line_ends = np.searchsorted(starts, lines)
-    number = 0
-    for line, size, words, _ in cut_paragraphs(text, min_words):
-        first = int(line_ends[line - 1]) if line else 0
-        low = first
-        for high in unit_ends(hashes[first : first + words], shortest) + first:
-            yield number, int(starts[low]), int(ends[high - 1]), int(high - low)
-            number, low = number + 1, high
-        number += EDITED + 1
+    highest = np.uint64(np.iinfo(np.uint64).max)
+    marks = np.full(total, highest)
+    marks[:-1] = np.where(opens[1:], highest, mix(hashes[:-1] * np.uint64(3) + hashes[1:]))
+    least = marks < highest
+    for step in range(1, min(REACH, total - 1) + 1):
+        together = paragraph[step:] == paragraph[:-step]
+        least[step:] &= ~together | (marks[step:] < marks[:-step])
+        least[:-step] &= ~together | (marks[:-step] <= marks[step:])
+    cuts = np.flatnonzero(least) + 1
+    own = paragraph[cuts - 1]
+    cuts = cuts[(cuts - first[own] >= shortest) & (last[own] - cuts >= shortest)]
+
+    low = np.sort(np.concatenate([first, cuts]))
+    high = np.append(low[1:], total)
+    own = paragraph[low]
+    kept = (last - first)[own] >= min_words
+    low, high, own = low[kept], high[kept], own[kept]
+    return np.arange(len(low)) + own * (EDITED + 1), starts[low], ends[high - 1], high - low
 
 
 def _cut(min_words: int, shortest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, parts, texts = [], [], []
-            for row, text in enumerate(batch.column(2)):
+            parts, texts = [], []
+            for text in batch.column(2):
                 data = text.as_py() or b""
-                for part in cut_units(data, min_words, shortest):
-                    rows.append(row)
-                    parts.append(part)
-                    texts.append(data[part[1] : part[2]])
-            if rows:
-                own = batch.select([0, 1]).take(pa.array(rows))
-                columns = [*own.columns, *(pa.array(c, pa.int32()) for c in zip(*parts)), pa.array(texts, pa.binary())]
+                parts.append(cut_units(data, min_words, shortest))
+                texts += [data[low:high] for low, high in zip(parts[-1][1].tolist(), parts[-1][2].tolist())]
+            if texts:
+                own = batch.select([0, 1]).take(pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])))
+                numbers = [pa.array(np.concatenate(column).astype(np.int32)) for column in zip(*parts)]
                 yield pa.RecordBatch.from_arrays(
-                    columns, names=["doc_id", "text_key", "unit", "begin", "end", "n_words", "text"]
+                    [*own.columns, *numbers, pa.array(texts, pa.binary())],
+                    names=["doc_id", "text_key", "unit", "begin", "end", "n_words", "text"],
                 )
 
     return run
@@ -169,7 +166,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 20, rule: Similarit
         _cut(max(min_words, rule.words), rule.words),
         f"doc_id {kind}, text_key long, unit int, begin int, end int, n_words int, text binary",
     ).withColumn("key", F.xxhash64("text"))
-    places = stage.write(units.drop("text"))
+    units = stage.write(units)  # three steps read the units, and cutting them is dear
+    places = units.drop("text")
     rows = units.select("doc_id", "key", "text")
     classes = stage.write(places.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
     signed = rows.select("key", "text").mapInArrow(_sign(rule), "signature long, key long")
