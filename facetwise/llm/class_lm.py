@@ -1,12 +1,15 @@
-"""Class-based bigram language model over all words of a corpus.
+"""Class-based bigram language model in which every word of a corpus chooses its class.
 
-Words are grouped into classes by exchange: every word moves to the class under which the
-classes around it are likeliest, until moving no longer helps.  A text's probability is the
-product, over its words, of the class transition and the word's share of its class.
+A word's probability is that of its class after the class of the word before, times its share
+of its class.  Clustering has two steps:
 
-The most frequent words move on their own.  All others move with the words of the same
-ending, so every word of the corpus has a class while the tables that move stay bounded; the
-word counts behind the shares cover every distinct word and stay distributed.
+1. Exchange on a bounded set of units (frequent words, and all others by ending) gives the
+   classes by which a word tells what may follow it.
+2. Every distinct word, however rare, then moves to the class under which the words before it
+   are likeliest, until moving no longer helps.  Words, their contexts and their classes stay
+   distributed; only tables of classes by classes, and of classes by endings, reach the driver.
+
+A word's ending gives a prior for its class, which decides where the word was never seen.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from facetwise.llm.tables import Stage, prepare
 from facetwise.llm.text import mix, word_bounds, word_hashes
 
 ENDINGS = 1024  # groups of words by their last three bytes
-SINGLE_WORDS = 4096  # frequent words that get a class of their own choice
+SINGLE_WORDS = 4096  # frequent words that tell by themselves what may follow; others do by ending
 LOOKED_UP = 1 << 16  # frequent words whose counts travel to every task; others are joined
 END = np.uint64(ENDINGS)  # key of the end of a text
 _BUFFER = 4_000_000  # tokens counted together before they leave a task
@@ -65,6 +68,44 @@ def _counted(of, name: str):
     return run
 
 
+def _counted_after(units: Units, classes: np.ndarray, k: int):
+    """Count each word after each class of the word before it; a text's end precedes its start."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            before = [np.roll(classes[units.of(keys)], 1) for keys in held]
+            words, place = np.unique(np.concatenate(held), return_inverse=True)
+            held.clear()
+            codes, n = np.unique(place * k + np.concatenate(before), return_counts=True)
+            columns = [pa.array(words.view(np.int64)[codes // k]), pa.array((codes % k).astype(np.int32)), pa.array(n)]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "before", "n"])
+
+        for batch in batches:
+            held += [word_keys(text.as_py() or b"") for text in batch.column(0)]
+            if sum(map(len, held)) >= _BUFFER:
+                yield flush()
+        if held:
+            yield flush()
+
+    return run
+
+
+def _table(slots: DataFrame, size: int) -> np.ndarray:
+    """Sum (slot, n) rows into one array of ``size`` numbers."""
+    summed = slots.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size)
+    table[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+    return table
+
+
+def _filled(table: np.ndarray) -> pa.RecordBatch:
+    """The (slot, n) rows of an array's numbers other than 0."""
+    slots = np.flatnonzero(table)
+    return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(table[slots])], names=["slot", "n"])
+
+
 @dataclass
 class Units:
     """What changes class together: single frequent words first, then endings."""
@@ -83,48 +124,44 @@ class Units:
 
 @dataclass
 class ClassModel:
-    """Classes of all units and the bounded tables that score a text; ``vocabulary`` holds
-    (word, count) of every distinct training word."""
+    """The bounded tables that score a text; ``vocabulary`` holds (word, count, class) of every
+    distinct training word."""
 
     units: Units
-    classes: np.ndarray
-    transitions: np.ndarray  # log10 P(next class | class)
-    class_size: np.ndarray  # log10 of the smoothed tokens of each class
+    before: np.ndarray  # class of each unit as the word before
+    shares: np.ndarray  # log10 of P(class | class before) / smoothed tokens of the class
+    unseen: np.ndarray  # class of words never seen, by ending
     frequent: np.ndarray
     frequent_counts: np.ndarray
+    frequent_classes: np.ndarray
     vocabulary: DataFrame
     tokens: int
     distinct: int
 
 
-def _contexts(pairs: DataFrame, units: int, classes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each unit precedes and follows each class, summed from one table per task."""
+def _contexts(pairs: DataFrame, units: int, classes: np.ndarray, k: int) -> np.ndarray:
+    """How often each unit precedes (first table) and follows (second) each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after, before = np.zeros(units * k), np.zeros(units * k)
+        table = np.zeros(2 * units * k)
         for batch in batches:
             pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             left, right = pair // units, pair % units
-            after += np.bincount(left * k + classes[right], n, units * k)
-            before += np.bincount(right * k + classes[left], n, units * k)
-        yield pa.RecordBatch.from_arrays([pa.array([after.tobytes()]), pa.array([before.tobytes()])], names=["a", "b"])
+            table += np.bincount(np.append(left * k + classes[right], (units + right) * k + classes[left]), np.append(n, n), len(table))
+        yield _filled(table)
 
-    total = [np.zeros(units * k), np.zeros(units * k)]
-    for row in pairs.mapInArrow(run, "a binary, b binary").toLocalIterator():
-        total = [t + np.frombuffer(part) for t, part in zip(total, row)]
-    return total[0].reshape(units, k), total[1].reshape(units, k)
+    return _table(pairs.mapInArrow(run, "slot long, n double"), 2 * units * k).reshape(2, units, k)
 
 
-def _transitions(after: np.ndarray, classes: np.ndarray, k: int) -> np.ndarray:
-    """Smoothed P(next class | class)."""
-    table = np.zeros((k, k))
-    np.add.at(table, classes, after)
+def _smoothed(table: np.ndarray) -> np.ndarray:
+    """P(next class | class) from counts of neighbouring classes."""
+    k = len(table)
     overall = (table.sum(axis=0) + 1) / (table.sum() + k)
     return (table + k * overall) / (table.sum(axis=1, keepdims=True) + k)
 
 
 def exchange(pairs: DataFrame, sizes: np.ndarray, k: int, gain: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all units and the class transitions, from pair counts of neighbours.
+    """Classes of all units and the counts of neighbouring classes, from pair counts of neighbours.
 
     Starts with the most frequent units in classes of their own.  In each pass half of the
     units move at once; it ends when a full turn improves the likelihood by less than
@@ -135,7 +172,9 @@ def exchange(pairs: DataFrame, sizes: np.ndarray, k: int, gain: float = 1e-4) ->
     best, turn, stale = None, 0, 0
     while stale < 2:
         after, before = _contexts(pairs, units, classes, k)
-        step = np.log(_transitions(after, classes, k))
+        table = np.zeros((k, k))
+        np.add.at(table, classes, after)
+        step = np.log(_smoothed(table))
         mass = np.bincount(classes, sizes, k) + 1
         fit = before @ step + after @ step.T - sizes[:, None] * np.log(mass)
         likelihood = float((after * step[classes]).sum() - (sizes * np.log(mass)[classes]).sum())
@@ -144,86 +183,161 @@ def exchange(pairs: DataFrame, sizes: np.ndarray, k: int, gain: float = 1e-4) ->
         else:
             stale += 1
         if best is None or likelihood > best[0]:
-            best = (likelihood, classes, np.exp(step))
+            best = (likelihood, classes, table)
         moving = (mix(np.arange(units, dtype=np.uint64)) + np.uint64(turn)) % np.uint64(2) == 0
         classes = np.where(moving, fit.argmax(axis=1), classes)
         turn += 1
     return best[1], best[2]
 
 
+def _choose(table: np.ndarray, kinds: np.ndarray):
+    """For rows (word, before, n) with the counts of a word after each class: its count and the class
+    that suits it best, given the counts of neighbouring classes and of words by ending and class."""
+    k = len(table)
+    fit = np.log(_smoothed(table)) - np.log(table.sum(axis=0) + 1)
+    usual = (kinds.sum(axis=0) + 1) / (kinds.sum() + k)
+    prior = np.log((kinds + usual) / (kinds.sum(axis=1, keepdims=True) + 1))
+
+    def choose(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(endings, counts after each class, chosen classes) of the words."""
+        before, n = batch.column(1), batch.column(2)
+        row = np.repeat(np.arange(len(batch)), before.value_lengths().to_numpy())
+        counts = np.bincount(row * k + before.flatten().to_numpy(), n.flatten().to_numpy(), len(batch) * k).reshape(-1, k)
+        ending = (batch.column(0).to_numpy().view(np.uint64) % np.uint64(ENDINGS)).astype(np.int64)
+        return ending, counts, (counts @ fit + prior[ending]).argmax(axis=1)
+
+    return choose
+
+
+def _tally(choose, k: int):
+    """Counts of neighbouring classes, then of words by ending and class, under the chosen classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, kinds = np.zeros((k, k)), np.zeros(ENDINGS * k)
+        for batch in batches:
+            ending, counts, chosen = choose(batch)
+            table += counts.T @ np.eye(k)[chosen]
+            kinds += np.bincount(ending * k + chosen, minlength=len(kinds))
+        yield _filled(np.append(table.ravel(), kinds))
+
+    return run
+
+
+def _classified(choose):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, counts, chosen = choose(batch)
+            columns = [batch.column(0), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(chosen.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "count", "class"])
+
+    return run
+
+
+def classify_words(words: DataFrame, table: np.ndarray, kinds: np.ndarray, gain: float = 1e-3):
+    """Move every word to the class that suits the words before it, until the likelihood grows by
+    less than ``gain`` of itself.
+
+    ``words`` has one row per word with its counts after each class (before, n).  Starts from
+    counts of neighbouring classes and of words by ending and class; returns both as they are in the
+    end, and (word, count, class) of every word."""
+    k = len(table)
+    last = -np.inf
+    while True:
+        choose = _choose(table, kinds)
+        found = _table(words.mapInArrow(_tally(choose, k), "slot long, n double"), k * k + ENDINGS * k)
+        table, kinds = found[: k * k].reshape(k, k), found[k * k :].reshape(ENDINGS, k)
+        likelihood = float((table * (np.log(_smoothed(table)) - np.log(table.sum(axis=0) + 1))).sum())
+        if likelihood <= last + gain * abs(last) or not table.any():
+            return table, kinds, words.mapInArrow(_classified(choose), "word long, count long, class int")
+        last = likelihood
+
+
 def train_class_model(documents: DataFrame, classes: int = 64) -> ClassModel:
     """Learn from every text of ``documents``; NULL and empty texts count as just their end."""
     spark = prepare(documents.sparkSession)
     stage = Stage(spark, "class-model")
     texts = documents.select(F.col("text").cast("binary").alias("text"))
     counted = texts.mapInArrow(_counted(word_keys, "word"), "word long, n long")
-    vocabulary = stage.write(counted.groupBy("word").agg(F.sum("n").alias("count")))
-    totals = vocabulary.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(LOOKED_UP).collect()
-    keys = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
-    counts = np.array([r["count"] for r in top], dtype=np.float64)
-    units = Units(np.sort(keys[:SINGLE_WORDS]) if len(keys) else np.zeros(1, dtype=np.uint64))
-
-    # Tokens and distinct words of each unit: all words by ending, less the single ones.
-    sizes, kinds = np.zeros(units.count), np.zeros(units.count)
-    for row in (
-        vocabulary.groupBy(F.pmod("word", F.lit(ENDINGS)).alias("ending")).agg(F.sum("count"), F.count("*")).collect()
-    ):
-        sizes[len(units.words) + row[0]], kinds[len(units.words) + row[0]] = row[1], row[2]
-    single = keys[:SINGLE_WORDS]
-    endings = len(units.words) + (single % np.uint64(ENDINGS)).astype(np.int64)
-    for table, amount in ((sizes, counts[:SINGLE_WORDS]), (kinds, np.ones(len(single)))):
-        np.subtract.at(table, endings, amount)
-        np.add.at(table, units.of(single), amount)
+    counts = stage.write(counted.groupBy("word").agg(F.sum("n").alias("count")))
+    top = counts.orderBy(F.desc("count"), "word").limit(SINGLE_WORDS).collect()
+    single = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
+    units = Units(np.sort(single) if len(single) else np.zeros(1, dtype=np.uint64))
+
+    # Tokens of each unit: all words by ending, less the single ones.
+    sizes = np.zeros(units.count)
+    ending = F.pmod("word", F.lit(ENDINGS)).alias("ending")
+    for row in counts.groupBy(ending).agg(F.sum("count")).collect():
+        sizes[len(units.words) + row[0]] = row[1]
+    own = np.array([r["count"] for r in top], dtype=np.float64)
+    np.subtract.at(sizes, len(units.words) + (single % np.uint64(ENDINGS)).astype(np.int64), own)
+    np.add.at(sizes, units.of(single), own)
 
     def neighbours(text: bytes) -> np.ndarray:
         at = units.of(word_keys(text))
-        return (np.concatenate([at[-1:], at[:-1]]) * units.count + at).view(np.uint64)
+        return (np.roll(at, 1) * units.count + at).view(np.uint64)
 
     pairs = stage.write(
         texts.mapInArrow(_counted(neighbours, "pair"), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     )
-    chosen, steps = exchange(pairs, sizes, classes)
-    mass = np.bincount(chosen, sizes, classes) + 0.5 * (np.bincount(chosen, kinds, classes) + 1)
+    before, table = exchange(pairs, sizes, classes)
+
+    # One row per word; its list has at most one entry per class.
+    words = stage.write(
+        texts.mapInArrow(_counted_after(units, before, classes), "word long, before int, n long")
+        .repartition("word")
+        .groupBy("word", "before")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("before", "n")).alias("seen"))
+        .select("word", "seen.before", "seen.n")
+    )
+    table, kinds, classified = classify_words(words, table, np.zeros((ENDINGS, classes)))
+    vocabulary = stage.write(classified)
+    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(LOOKED_UP).toArrow()
+    keys = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
+    mass = table.sum(axis=0) + 0.5 * (kinds.sum(axis=0) + 1)
     return ClassModel(
-        units, chosen, np.log10(steps), np.log10(mass), keys[order], counts[order], vocabulary,
-        int(totals["tokens"] or 0), int(totals["distinct"]),
+        units, before, np.log10(_smoothed(table)) - np.log10(mass), (kinds + kinds.sum(axis=0) / (kinds.sum() + 1)).argmax(axis=1),
+        keys[order], frequent["count"].to_numpy()[order], frequent["class"].to_numpy()[order],
+        vocabulary, int(table.sum()), int(kinds.sum()),
     )
 
 
-def _score(units: Units, model: dict[str, np.ndarray]):
-    """Per text one row with what bounded tables tell, and one per distinct rarer word."""
-    names = ["row", "doc_id", "n_tokens", "known", "seen", "shape", "word", "n"]
+def _score(model: dict[str, np.ndarray], units: Units):
+    """Per text one row with what bounded tables tell, and one per rarer word in it.
+
+    ``at`` is the place in the table of shares that a word has if it was never seen."""
+    names = ["row", "doc_id", "n_tokens", "known", "seen", "shape", "word", "at"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40  # numbers stay unique over all tasks
-        frequent, counts = model["frequent"], np.log10(model["counts"] + 0.5)
+        frequent, counts, shares = model["frequent"], np.log10(model["counts"] + 0.5), model["shares"]
         for batch in batches:
+            if not len(batch):
+                continue
             texts, rare = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text in batch.column(1):
                 keys = word_keys(text.as_py() or b"")
-                kinds = model["classes"][units.of(keys)]
-                shape = model["steps"][np.append(kinds[-1:], kinds[:-1]), kinds].sum() - model["sizes"][kinds].sum()
+                before = np.roll(model["before"][units.of(keys)], 1)
                 at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
                 found = frequent[at] == keys
-                texts.append((row, doc_id, len(keys), int(found.sum()), counts[at[found]].sum(), shape))
-                words, n = np.unique(keys[~found], return_counts=True)
-                rare.append((np.full(len(words), row), words.view(np.int64), n))
+                at = at[found]
+                texts.append((row, len(keys), len(at), counts[at].sum(), shares[before[found], model["classes"][at]].sum()))
+                keys, before = keys[~found], before[~found]
+                unseen = model["unseen"][(keys % np.uint64(ENDINGS)).astype(np.int64)]
+                rare.append((np.full(len(keys), row), keys.view(np.int64), (before * len(shares) + unseen).astype(np.int32)))
                 row += 1
-            row_, doc, size, known, seen, shape_ = (list(c) for c in zip(*texts))
-            rows, words, n = (np.concatenate(c) for c in zip(*rare))
+            own, size, known, seen, shape = (np.array(c) for c in zip(*texts))
+            rows, words, places = (np.concatenate(c) for c in zip(*rare))
             gap = len(words)
-            spread = mix(np.array(row_, dtype=np.uint64)).view(np.int64)  # keeps these rows off one join key
+            spread = mix(own.astype(np.uint64)).view(np.int64)  # keeps these rows off one join key
             columns = [
-                pa.array(np.concatenate([np.array(row_, dtype=np.int64), rows])),
-                pa.concat_arrays([pa.array(doc, pa.int64()), pa.nulls(gap, pa.int64())]),
-                pa.array(np.concatenate([size, np.zeros(gap, dtype=np.int64)])),
-                pa.array(np.concatenate([known, np.zeros(gap, dtype=np.int64)])),
-                pa.array(np.concatenate([seen, np.zeros(gap)])),
-                pa.array(np.concatenate([shape_, np.zeros(gap)])),
-                pa.array(np.concatenate([spread, words])),
-                pa.array(np.concatenate([np.zeros(len(texts), dtype=np.int64), n])),
+                pa.array(np.append(own, rows)),
+                pa.concat_arrays([batch.column(0), pa.nulls(gap, pa.int64())]),
+                *[pa.array(np.append(c, np.zeros(gap, dtype=c.dtype))) for c in (size, known, seen, shape)],
+                pa.array(np.append(spread, words)),
+                pa.concat_arrays([pa.nulls(len(own), pa.int32()), pa.array(places)]),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -238,26 +352,34 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     is just its end; a model trained on nothing scores all words as unseen.
     """
     tables = {
-        "classes": model.classes, "steps": model.transitions, "sizes": model.class_size,
-        "frequent": model.frequent, "counts": model.frequent_counts,
+        "before": model.before, "shares": model.shares, "unseen": model.unseen, "frequent": model.frequent,
+        "counts": model.frequent_counts, "classes": model.frequent_classes,
     }
     if not len(model.frequent):
-        tables |= {"frequent": np.array([np.iinfo(np.uint64).max], dtype=np.uint64), "counts": np.zeros(1)}
+        nothing = np.zeros(1, dtype=np.int64)
+        tables |= {"frequent": np.array([np.iinfo(np.uint64).max], dtype=np.uint64), "counts": nothing, "classes": nothing}
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     rows = texts.mapInArrow(
-        _score(model.units, tables),
-        "row long, doc_id long, n_tokens long, known long, seen double, shape double, word long, n long",
+        _score(tables, model.units),
+        "row long, doc_id long, n_tokens long, known long, seen double, shape double, word long, at int",
+    )
+    k = len(model.shares)
+    shares = documents.sparkSession.createDataFrame(
+        pa.table({"place": np.arange(k * k, dtype=np.int32), "share": model.shares.ravel()})
     )
-    count = F.coalesce("count", F.lit(0))
+    rare = F.col("at").isNotNull()
+    place = F.when(F.col("class").isNull(), F.col("at")).otherwise(F.col("at") - F.col("at") % k + F.col("class"))
     summed = (
         rows.join(model.vocabulary, "word", "left")
+        .withColumn("place", place)
+        .join(F.broadcast(shares), "place", "left")  # classes by classes
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("seen") + F.col("n") * F.log10(count + 0.5)).alias("seen"),
-            F.sum("shape").alias("shape"),
+            F.sum(F.col("known") + (rare & F.col("count").isNotNull()).cast("int")).alias("n_known"),
+            F.sum(F.col("seen") + F.when(rare, F.log10(F.coalesce("count", F.lit(0)) + 0.5)).otherwise(0)).alias("seen"),
+            F.sum(F.col("shape") + F.coalesce("share", F.lit(0.0))).alias("shape"),
         )
     )
     size = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from facetwise.llm import class_lm
 from facetwise.llm.class_lm import score_documents, train_class_model
 from facetwise.llm.html_text import MARKED, Block, BlockReader, Labeller, extract_text, train_labeller, training_page
 from facetwise.llm.nn_descent import nearest_neighbours
@@ -80,6 +81,48 @@ def test_word_scores_are_exact_and_classes_help(spark):
     assert sum(r["score"] for r in held) > sum(r["word_score"] for r in held)
 
 
+def test_every_word_has_a_class_that_its_score_uses(spark, monkeypatch):
+    """Few words are looked up or tell by themselves what follows, so most take the way of rare ones."""
+    monkeypatch.setattr(class_lm, "SINGLE_WORDS", 6)
+    monkeypatch.setattr(class_lm, "LOOKED_UP", 10)
+    rng = random.Random(6)
+    sides = [[f"a{i}x" for i in range(40)], [f"b{i}x" for i in range(40)]]
+    cues = ["left", "right"]
+    data = []
+    for i in range(200):
+        picks = [rng.randrange(2) for _ in range(20)]
+        data.append((i, " ".join(f"{cues[side]} {rng.choice(sides[side])}" for side in picks)))
+    docs = spark.createDataFrame([*data, (900, None), (901, "left new LEFT new b1x b2x"), (901, "")], "doc_id long, text string")
+    model = train_class_model(docs.filter("doc_id < 900"), classes=5)
+    words = {r["word"]: r for r in model.vocabulary.collect()}
+    keys = {w: int(class_lm.word_keys(w.encode())[:1].view(np.int64)[0]) for side in sides for w in side}
+    assert len(words) == model.distinct == 83
+    chosen = [{words[keys[w]]["class"] for w in side} for side in sides]
+    assert not chosen[0] & chosen[1]  # equal endings, but each word follows its own cue
+
+    def brute(text):
+        codes = class_lm.word_keys((text or "").encode())
+        before = model.before[model.units.of(codes)]
+        total = 0.0
+        for i, code in enumerate(codes):
+            word = words.get(int(np.int64(code.astype(np.int64))))
+            kind = word["class"] if word else model.unseen[int(code) % class_lm.ENDINGS]
+            total += math.log10((word["count"] if word else 0) + 0.5) + model.shares[before[i - 1], kind]
+        return total
+
+    got = sorted((r["doc_id"], r["score"]) for r in score_documents(docs, model).collect())
+    want = sorted((r["doc_id"], brute(r["text"])) for r in docs.collect())
+    assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([s for _, s in got], [s for _, s in want])
+
+
+def test_class_model_of_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, "some words"), (None, None)], "doc_id long, text string")
+    model = train_class_model(docs.filter("doc_id = 2"), classes=4)
+    assert model.tokens == 0 and score_documents(docs.filter("doc_id = 2"), model).count() == 0
+    got = score_documents(docs, model).collect()
+    assert sorted(r["n_tokens"] for r in got) == [1, 3] and all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in got)
+
+
 def test_labeller_gradients():
     rng = np.random.default_rng(0)
     model = Labeller(hidden=3, path_size=3, word_size=2)
