@@ -24,30 +24,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.llm.tables import Stage, prepare
-from facetwise.llm.text import mix, word_bounds, word_hashes
+from facetwise.llm.text import hash_words, mix, word_bounds
 
 ENDINGS = 1024  # groups of words by their last three bytes
 SINGLE_WORDS = 4096  # frequent words that tell by themselves what may follow; others do by ending
 LOOKED_UP = 1 << 16  # frequent words whose counts travel to every task; others are joined
 END = np.uint64(ENDINGS)  # key of the end of a text
 _BUFFER = 4_000_000  # tokens counted together before they leave a task
+_JOINED = 1 << 17  # bytes from which texts are no longer read together
 
 
-def word_keys(text: bytes) -> np.ndarray:
-    """One 64-bit key per word, then END; the low bits tell the word's ending."""
-    text = text.lower()  # A-Z only, as the text is bytes
+def word_keys(texts: list[bytes]) -> np.ndarray:
+    """One 64-bit key per word, and END after each text; the low bits tell the word's ending."""
+    text = b"\n".join(texts).lower()  # A-Z only, as the text is bytes
     starts, ends = word_bounds(text)
-    raw = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
+    raw = np.frombuffer(text, dtype=np.uint8)
     ending = np.zeros(len(starts), dtype=np.uint64)
     for back in (1, 2, 3):
-        at = np.maximum(ends - back, starts)
-        ending = ending * np.uint64(256) + raw[at]
-    keys = word_hashes(text) & ~np.uint64(ENDINGS - 1) | mix(ending) % np.uint64(ENDINGS)
-    return np.append(np.where(keys == END, keys + np.uint64(ENDINGS), keys), END)
+        ending = ending * np.uint64(256) + raw[np.maximum(ends - back, starts)]
+    keys = hash_words(text, starts, ends) & ~np.uint64(ENDINGS - 1) | mix(ending) % np.uint64(ENDINGS)
+    keys[keys == END] += np.uint64(ENDINGS)
+    return np.insert(keys, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), END)
+
+
+def _keys(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[np.ndarray]:
+    """The keys of all texts in order, several short texts at a time.  As each ends in END, the key
+    before a text's first word is END too, also when the array is rolled by one."""
+    for batch in batches:
+        texts, size = [], 0
+        for text in batch.column(column):
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            if size >= _JOINED:
+                yield word_keys(texts)
+                texts, size = [], 0
+        if texts:
+            yield word_keys(texts)
 
 
 def _counted(of, name: str):
-    """Count the 64-bit codes that ``of`` reads from each text, in bounded memory."""
+    """Count the 64-bit codes that ``of`` makes of the keys of texts, in bounded memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -57,11 +73,13 @@ def _counted(of, name: str):
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=[name, "n"])
 
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(of(text.as_py() or b""))
-            if sum(map(len, held)) >= _BUFFER:
+        size = 0
+        for keys in _keys(batches):
+            held.append(of(keys))
+            size += len(keys)
+            if size >= _BUFFER:
                 yield flush()
+                size = 0
         if held:
             yield flush()
 
@@ -82,10 +100,13 @@ def _counted_after(units: Units, classes: np.ndarray, k: int):
             columns = [pa.array(words.view(np.int64)[codes // k]), pa.array((codes % k).astype(np.int32)), pa.array(n)]
             return pa.RecordBatch.from_arrays(columns, names=["word", "before", "n"])
 
-        for batch in batches:
-            held += [word_keys(text.as_py() or b"") for text in batch.column(0)]
-            if sum(map(len, held)) >= _BUFFER:
+        size = 0
+        for keys in _keys(batches):
+            held.append(keys)
+            size += len(keys)
+            if size >= _BUFFER:
                 yield flush()
+                size = 0
         if held:
             yield flush()
 
@@ -257,7 +278,7 @@ def train_class_model(documents: DataFrame, classes: int = 64) -> ClassModel:
     spark = prepare(documents.sparkSession)
     stage = Stage(spark, "class-model")
     texts = documents.select(F.col("text").cast("binary").alias("text"))
-    counted = texts.mapInArrow(_counted(word_keys, "word"), "word long, n long")
+    counted = texts.mapInArrow(_counted(lambda keys: keys, "word"), "word long, n long")
     counts = stage.write(counted.groupBy("word").agg(F.sum("n").alias("count")))
     top = counts.orderBy(F.desc("count"), "word").limit(SINGLE_WORDS).collect()
     single = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
@@ -272,8 +293,8 @@ def train_class_model(documents: DataFrame, classes: int = 64) -> ClassModel:
     np.subtract.at(sizes, len(units.words) + (single % np.uint64(ENDINGS)).astype(np.int64), own)
     np.add.at(sizes, units.of(single), own)
 
-    def neighbours(text: bytes) -> np.ndarray:
-        at = units.of(word_keys(text))
+    def neighbours(keys: np.ndarray) -> np.ndarray:
+        at = units.of(keys)
         return (np.roll(at, 1) * units.count + at).view(np.uint64)
 
     pairs = stage.write(
@@ -317,18 +338,22 @@ def _score(model: dict[str, np.ndarray], units: Units):
             if not len(batch):
                 continue
             texts, rare = [], []
-            for text in batch.column(1):
-                keys = word_keys(text.as_py() or b"")
+            for keys in _keys([batch], 1):
+                last = keys == END
+                owner = np.cumsum(last) - last  # number of the text that each word is in
                 before = np.roll(model["before"][units.of(keys)], 1)
                 at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
                 found = frequent[at] == keys
-                at = at[found]
-                texts.append((row, len(keys), len(at), counts[at].sum(), shares[before[found], model["classes"][at]].sum()))
+                at, of, total = at[found], owner[found], int(last.sum())
+                shape = np.bincount(of, shares[before[found], model["classes"][at]], total)
+                known = np.bincount(of, minlength=total)
+                texts.append((np.arange(row, row + total), np.bincount(owner), known, np.bincount(of, counts[at], total), shape))
                 keys, before = keys[~found], before[~found]
                 unseen = model["unseen"][(keys % np.uint64(ENDINGS)).astype(np.int64)]
-                rare.append((np.full(len(keys), row), keys.view(np.int64), (before * len(shares) + unseen).astype(np.int32)))
-                row += 1
-            own, size, known, seen, shape = (np.array(c) for c in zip(*texts))
+                rare.append((row + owner[~found], keys.view(np.int64), (before * len(shares) + unseen).astype(np.int32)))
+                row += total
+            own, size, known, seen, shape = (np.concatenate(c) for c in zip(*texts))
+            seen, shape = seen.astype(float), shape.astype(float)  # bincount of nothing has whole numbers
             rows, words, places = (np.concatenate(c) for c in zip(*rare))
             gap = len(words)
             spread = mix(own.astype(np.uint64)).view(np.int64)  # keeps these rows off one join key

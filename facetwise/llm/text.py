@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import numpy as np
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SPACE = bytes(b in (9, 10, 11, 12, 13, 32) for b in range(256))  # 1 for bytes between words
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
-_CHUNK = 1 << 20  # bytes hashed at once, so that a very long text needs little memory
+_CHUNK = 1 << 16  # bytes hashed at once; its tables stay in the processor's cache
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,44 +26,47 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(_FOLD.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-_POWERS = np.ones(1, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
-def _powers(n: int) -> np.ndarray:
-    global _POWERS
-    if len(_POWERS) < n:
-        steps = np.full(max(n, 2 * len(_POWERS), 256), 0x9E3779B97F4A7C15 | 1, dtype=np.uint64)
+def _powers(factor: int, n: int) -> np.ndarray:
+    """At least the first ``n`` powers of an odd number, modulo 2**64."""
+    if len(_POWERS.get(factor, ())) < n:
+        steps = np.full(max(n, 2 * len(_POWERS.get(factor, ())), 256), factor, dtype=np.uint64)
         steps[0] = 1
-        _POWERS = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS
+        _POWERS[factor] = np.cumprod(steps, dtype=np.uint64)
+    return _POWERS[factor]
 
 
 def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets at which words start and end."""
-    space = np.ones(len(data) + 2, dtype=np.int8)
-    space[1:-1] = _SPACE[np.frombuffer(data, dtype=np.uint8)]
-    edges = np.flatnonzero(np.diff(space))
+    space = np.ones(len(data) + 2, dtype=bool)
+    space[1:-1] = np.frombuffer(data.translate(_SPACE), dtype=bool)
+    edges = np.flatnonzero(space[1:] != space[:-1])
     return edges[::2], edges[1::2]
 
 
 def word_hashes(data: bytes) -> np.ndarray:
     """One 64-bit hash per word of a UTF-8 text, in order."""
-    starts, ends = word_bounds(data)
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
+    return hash_words(data, *word_bounds(data))
+
+
+def hash_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words that ``word_bounds`` found.
+
+    A word is a polynomial of its bytes.  It is the difference of two running sums over the text,
+    divided by the power at which the word starts."""
     out = np.empty(len(starts), dtype=np.uint64)
     raw = np.frombuffer(data, dtype=np.uint8)
     at = 0
     while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + _CHUNK, side="right")))
-        lo, hi = int(starts[at]), int(ends[to - 1])
-        begin = starts[at:to] - lo
-        lengths = np.diff(np.append(begin, hi - lo))
-        place = np.arange(hi - lo) - np.repeat(begin, lengths)
-        part = raw[lo:hi]
-        values = _BYTE[part] * _powers(int(lengths.max()))[place]
-        values[_SPACE[part]] = 0
-        out[at:to] = np.add.reduceat(values, begin)
+        lo = int(starts[at])
+        to = max(at + 1, int(np.searchsorted(ends, lo + _CHUNK, side="right")))
+        size = int(ends[to - 1]) - lo
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_BYTE[raw[lo : lo + size].astype(np.intp)] * _powers(_FACTOR, size)[:size], out=sums[1:])
+        first = starts[at:to] - lo
+        out[at:to] = (sums[ends[at:to] - lo] - sums[first]) * _powers(_INVERSE, size)[first]
         at = to
     return mix(out + (ends - starts).astype(np.uint64))
 

@@ -95,13 +95,13 @@ def test_every_word_has_a_class_that_its_score_uses(spark, monkeypatch):
     docs = spark.createDataFrame([*data, (900, None), (901, "left new LEFT new b1x b2x"), (901, "")], "doc_id long, text string")
     model = train_class_model(docs.filter("doc_id < 900"), classes=5)
     words = {r["word"]: r for r in model.vocabulary.collect()}
-    keys = {w: int(class_lm.word_keys(w.encode())[:1].view(np.int64)[0]) for side in sides for w in side}
+    keys = {w: int(class_lm.word_keys([w.encode()])[:1].view(np.int64)[0]) for side in sides for w in side}
     assert len(words) == model.distinct == 83
     chosen = [{words[keys[w]]["class"] for w in side} for side in sides]
     assert not chosen[0] & chosen[1]  # equal endings, but each word follows its own cue
 
     def brute(text):
-        codes = class_lm.word_keys((text or "").encode())
+        codes = class_lm.word_keys([(text or "").encode()])
         before = model.before[model.units.of(codes)]
         total = 0.0
         for i, code in enumerate(codes):
