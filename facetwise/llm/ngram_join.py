@@ -2,17 +2,22 @@
 
 Two sets whose Jaccard similarity reaches the threshold have similar sizes and differ in
 at most ``k`` members, where ``k`` follows from the sizes.  The domain of n-grams is cut into
-so many parts that a linked pair differs at most once in one of them, and every part again
-into ``subparts``; leaving out each sub-part in turn enumerates the subsets, one of which the
-pair must share exactly.  The hash of each subset is a signature, so linked documents always
-meet in a signature bucket and no similar pair is missed.
+so many parts that a linked pair differs at most ``d`` times in one of them, and every part again
+into sub-parts; leaving out every choice of ``d`` sub-parts in turn enumerates the subsets, one of
+which the pair must share exactly.  The hash of each subset is a signature, so linked documents
+always meet in a signature bucket and no similar pair is missed.
+
+Sets of few members get few parts, more sub-parts and a larger ``d``: otherwise many of their
+subsets would be empty, and unrelated short texts would all meet in the buckets of those.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +41,7 @@ class Similarity:
     words: int = 5
     num: int = 80
     den: int = 100
-    subparts: int = 3
+    subparts: int = 3  # of a part, in sets that can differ in more than eight members
 
     def differences(self, total: int) -> int:
         """Most members that two linked sets of ``total`` members together don't share."""
@@ -67,6 +72,22 @@ def size_band(size: int, rule: Similarity) -> tuple[int, int, int]:
         number, low = number + 1, high + 1
 
 
+@lru_cache(maxsize=256)
+def enumeration(k: int, subparts: int) -> tuple[int, np.ndarray]:
+    """Number of parts for sets that differ in at most ``k`` members, and which sub-parts of a
+    part each of its subsets keeps (subsets x sub-parts, 0 or 1)."""
+    if k <= 3:
+        parts, left_out, subparts = 1, k, k + 3
+    elif k <= 8:
+        parts, left_out, subparts = k // 3 + 1, 2, 5
+    else:
+        parts, left_out = k // 2 + 1, 1
+    kept = np.ones((math.comb(subparts, left_out), subparts), dtype=np.uint64)
+    for row, gone in zip(kept, combinations(range(subparts), left_out)):
+        row[list(gone)] = 0
+    return parts, kept
+
+
 def signatures(members: np.ndarray, rule: Similarity) -> np.ndarray:
     """Signatures of one set, for partners in its own size band and in the next larger and
     smaller one."""
@@ -74,19 +95,18 @@ def signatures(members: np.ndarray, rule: Similarity) -> np.ndarray:
         return members
     number, _, high = size_band(len(members), rule)
     out = []
-    for tag, top in ((number, high), (number + 1, (high + 1) * rule.den // rule.num)):
-        k = rule.differences(2 * top)
-        if k == 0:
-            parts, subparts = 1, 1
-        else:
-            parts, subparts = k // 2 + 1, rule.subparts
+    bands = [(number, high)]
+    if (high + 1) * rule.num <= len(members) * rule.den:  # the next band has partners for this size
+        bands.append((number + 1, (high + 1) * rule.den // rule.num))
+    for tag, top in bands:
+        parts, kept = enumeration(rule.differences(2 * top), rule.subparts)
+        subsets, subparts = kept.shape
         scattered = mix(members + np.uint64(tag + 1))
         cell = (scattered % np.uint64(parts * subparts)).astype(np.int64)
         sums = np.zeros(parts * subparts, dtype=np.uint64)
         np.add.at(sums, cell, mix(scattered))
-        sums = sums.reshape(parts, subparts)
-        label = np.arange(parts * subparts, dtype=np.uint64).reshape(parts, subparts)
-        rest = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums if subparts > 1 else sums
+        rest = sums.reshape(parts, subparts) @ kept.T
+        label = np.arange(parts * subsets, dtype=np.uint64).reshape(parts, subsets)
         out.append(mix(mix(rest) + mix(label + np.uint64(tag << 32))).ravel())
     return np.concatenate(out)
 

@@ -4,6 +4,7 @@ made up for the tests."""
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,6 +63,18 @@ def test_linked_groups_equal_brute_force(docs, rows, rule):
     assert sorted(kept) == sorted({m for s, m in zip(sets, smallest) if s} | {200, 201, 202})
 
 
+@pytest.mark.parametrize("rule", [ngram_join.Similarity(4, 85, 100), ngram_join.Similarity()])
+def test_unrelated_short_texts_rarely_meet(rule):
+    """Comparisons stay near the number of texts, where one full bucket would need its square."""
+    rng = np.random.default_rng(3)
+    for size in (3, 4, 6, 9, 12):
+        buckets = Counter()
+        for _ in range(4000):
+            members = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+            buckets.update(ngram_join.signatures(members, rule).tolist())
+        assert sum(n * (n - 1) // 2 for n in buckets.values()) < 4000
+
+
 def test_large_group_of_edited_copies_is_one_component(spark):
     rng = random.Random(9)
     base = sentence(rng, 200).split()
