@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from facetwise.operators import facts
+from facetwise.operators import analytics, facts
 from facetwise.operators.store_lists import count_rows, row_per_store_key
 from facetwise.sources import sinks
 
@@ -39,3 +39,11 @@ def test_stored_rows_grow_with_sales_not_with_store_codes(spark, tmp_path):
     want = _bag(plain.where("order_item_sk >= 8")) + _bag(delta)
     sinks.upsert_by_key(spark, path, delta, work, COLUMNS)
     assert _bag(sinks.read_partitioned(spark, path, COLUMNS)) == want
+
+
+def test_sample_of_lists_is_the_sample_of_their_rows(spark):
+    listed = _sales(spark)
+    of_lists = analytics.sample_by_stratum(listed, "customer_sk", 0.3, seed=5)
+    of_rows = analytics.sample_by_stratum(row_per_store_key(listed), "customer_sk", 0.3, seed=5)
+    assert _bag(of_lists) == _bag(of_rows)
+    assert 150 < of_rows.count() < 350
