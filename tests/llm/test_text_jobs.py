@@ -3,6 +3,7 @@ made up for the tests."""
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from facetwise.llm import ngram_join, packing, piece_bpe, quality_rules
 from facetwise.llm.paragraph_dedup import remove_passages, repeated_passages
 from facetwise.llm.sharding import shard_documents
+from facetwise.llm.tables import Stage, prepare
 
 SCHEMA = "doc_id long, text string, lang string, source string, key long"
 WORDS = [f"w{i}" for i in range(300)]
@@ -192,6 +194,24 @@ def test_shared_runs_of_fifty_words_are_found_anywhere(spark):
     assert all(after[i] == docs[i] for i in alone)
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = blocks.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert Stage(prepare(spark), "test").write(counts).count() == 7
+    for _ in range(50):  # files are removed in the background
+        left = {name for name in shuffled() - before if name.endswith(".data")}
+        if len(left) <= 1:  # that of the count above
+            break
+        time.sleep(0.1)
+    assert len(left) <= 1
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rng = random.Random(8)
     data = [(i, "same text" if i % 3 == 0 else sentence(rng, rng.randint(1, 60)), "en", rng.choice("abc"), i) for i in range(4000)]
