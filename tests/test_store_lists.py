@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from facetwise.operators import analytics, facts
+from facetwise.operators import analytics, facts, reports
 from facetwise.operators.store_lists import count_rows, row_per_store_key
 from facetwise.sources import sinks
 
@@ -47,3 +47,20 @@ def test_sample_of_lists_is_the_sample_of_their_rows(spark):
     of_rows = analytics.sample_by_stratum(row_per_store_key(listed), "customer_sk", 0.3, seed=5)
     assert _bag(of_lists) == _bag(of_rows)
     assert 150 < of_rows.count() < 350
+
+
+def test_counts_of_lists_are_those_of_their_rows(spark):
+    listed = _sales(spark).withColumn("data_quality_status", F.col("order_id") % 3)
+    rows = row_per_store_key(listed)
+
+    def results(fact):
+        return [
+            sorted(map(tuple, df.collect()))
+            for df in (
+                reports.quality_status_counts(fact),
+                reports.quality_status_counts(fact, by_day=True),
+            )
+        ]
+
+    assert results(listed) == results(rows)
+    assert sum(n for _, n in results(listed)[0]) == 205 * 3 + 200
