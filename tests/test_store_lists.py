@@ -50,7 +50,7 @@ def test_sample_of_lists_is_the_sample_of_their_rows(spark):
 
 
 def test_counts_of_lists_are_those_of_their_rows(spark):
-    listed = _sales(spark).withColumn("data_quality_status", F.col("order_id") % 3)
+    listed = _sales(spark).withColumn("product_id", F.col("customer_sk")).withColumn("data_quality_status", F.col("order_id") % 3)
     rows = row_per_store_key(listed)
 
     def results(fact):
@@ -59,8 +59,10 @@ def test_counts_of_lists_are_those_of_their_rows(spark):
             for df in (
                 reports.quality_status_counts(fact),
                 reports.quality_status_counts(fact, by_day=True),
+                analytics.top_products_share(fact, 0.14),
             )
         ]
 
     assert results(listed) == results(rows)
     assert sum(n for _, n in results(listed)[0]) == 205 * 3 + 200
+    assert 0 < len(results(listed)[2]) < 7
