@@ -59,10 +59,11 @@ def test_counts_of_lists_are_those_of_their_rows(spark):
             for df in (
                 reports.quality_status_counts(fact),
                 reports.quality_status_counts(fact, by_day=True),
+                reports.check_primary_keys({"fact_sale": (fact, "order_item_sk")}),
                 analytics.top_products_share(fact, 0.14),
             )
         ]
 
     assert results(listed) == results(rows)
     assert sum(n for _, n in results(listed)[0]) == 205 * 3 + 200
-    assert 0 < len(results(listed)[2]) < 7
+    assert 0 < len(results(listed)[3]) < 7
