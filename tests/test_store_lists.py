@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from facetwise.operators import analytics, facts, reports
 from facetwise.operators.store_lists import count_rows, row_per_store_key
+from facetwise.plans import jobs
 from facetwise.sources import sinks
 
 COLUMNS = ["order_item_sk", "order_id", "customer_sk", "store_sk", "quantity", "checkout_date"]
@@ -20,6 +21,31 @@ def _sales(spark):
     return count_rows(facts.store_keys(dated, stores)).select(*COLUMNS)
 
 
+def _priced(spark):
+    """The same sales with made-up prices in eighths, whose sums are exact in any order."""
+    n = F.col("order_item_sk")
+    return _sales(spark).select(
+        "*",
+        F.when(n % 11 > 0, n / 8).alias("revenue_usd"),
+        F.concat(F.lit("source "), n % 3).alias("traffic_source"),
+        F.element_at(F.array(F.lit("Mobile"), F.lit("Desktop")), (n % 2 + 1).cast("int")).alias("device_type"),
+        F.lit("Firefox").alias("browser"),
+    )
+
+
+def _reads_lists(spark, job, folder):
+    """Whether the job aggregates the stored sales without a row per store key."""
+    plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    return "Generate" not in plan
+
+
+def _same_result(report, listed):
+    """The report over lists, after a check that their rows give the same."""
+    of_lists, of_rows = (Counter(map(tuple, report(fact).collect())) for fact in (listed, row_per_store_key(listed)))
+    assert of_lists == of_rows
+    return of_lists
+
+
 def _bag(df):
     return Counter(tuple(r) for r in df.select(*COLUMNS).collect())
 
@@ -67,3 +93,9 @@ def test_counts_of_lists_are_those_of_their_rows(spark):
     assert results(listed) == results(rows)
     assert sum(n for _, n in results(listed)[0]) == 205 * 3 + 200
     assert 0 < len(results(listed)[3]) < 7
+
+
+def test_channel_mix_of_lists_is_that_of_their_rows(spark, small):
+    mix = _same_result(reports.channel_device_mix, _priced(spark))
+    assert sum(row[3] for row in mix) == 205 * 3 + 200
+    assert _reads_lists(spark, jobs.channel_device_mix, small)
