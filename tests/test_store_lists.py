@@ -99,3 +99,10 @@ def test_channel_mix_of_lists_is_that_of_their_rows(spark, small):
     mix = _same_result(reports.channel_device_mix, _priced(spark))
     assert sum(row[3] for row in mix) == 205 * 3 + 200
     assert _reads_lists(spark, jobs.channel_device_mix, small)
+
+
+def test_customer_scores_of_lists_are_those_of_their_rows(spark, small):
+    customers = spark.range(7).selectExpr("id AS customer_sk", "string(id) AS customer_key")
+    scores = _same_result(lambda fact: reports.customer_rfm(fact, customers), _priced(spark))
+    assert len(scores) == 7
+    assert _reads_lists(spark, jobs.customer_rfm_segments, small)
