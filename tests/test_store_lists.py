@@ -4,10 +4,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from facetwise.operators import analytics, facts, reports
+from facetwise.operators import analytics, facts, reports, staging
 from facetwise.operators.store_lists import count_rows, row_per_store_key
 from facetwise.plans import jobs
 from facetwise.sources import sinks
+from facetwise.sources.readers import Sources
 
 COLUMNS = ["order_item_sk", "order_id", "customer_sk", "store_sk", "quantity", "checkout_date"]
 
@@ -106,3 +107,14 @@ def test_customer_scores_of_lists_are_those_of_their_rows(spark, small):
     scores = _same_result(lambda fact: reports.customer_rfm(fact, customers), _priced(spark))
     assert len(scores) == 7
     assert _reads_lists(spark, jobs.customer_rfm_segments, small)
+
+
+def test_reconciled_value_of_lists_is_that_of_their_rows(spark, small):
+    src = Sources(spark, small)
+    lines = staging.stg_checkout(spark, src.events(), src.ip_locations())
+    fact = _priced(spark).select(
+        "*", F.lit(2021).alias("checkout_year"), F.lit(1).alias("checkout_month"), F.lit("$").alias("currency_symbol"),
+        (F.col("revenue_usd") * 8).alias("revenue_local"),
+    )
+    values = _same_result(lambda sales: reports.revenue_reconciliation(src.events(), lines, sales), fact)
+    assert sum(row[-1] for row in values) == row_per_store_key(fact).agg(F.sum("revenue_local")).first()[0]
