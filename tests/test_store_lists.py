@@ -118,3 +118,14 @@ def test_reconciled_value_of_lists_is_that_of_their_rows(spark, small):
     )
     values = _same_result(lambda sales: reports.revenue_reconciliation(src.events(), lines, sales), fact)
     assert sum(row[-1] for row in values) == row_per_store_key(fact).agg(F.sum("revenue_local")).first()[0]
+
+
+def test_first_orders_of_lists_are_those_of_their_rows(spark):
+    customers = spark.range(7).selectExpr("id AS customer_sk", "string(id) AS customer_key")
+    sales = _priced(spark).select(
+        "*", F.col("checkout_date").cast("timestamp").alias("checkout_timestamp"),
+        F.lit(True).alias("is_registered_user"), F.lit(False).alias("has_email"),
+    )
+    first = analytics.first_orders(sales, customers)
+    assert "Generate" not in first._jdf.queryExecution().optimizedPlan().toString()
+    assert len(_same_result(lambda fact: analytics.first_orders(fact, customers), sales)) == 7
