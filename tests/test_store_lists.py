@@ -129,3 +129,12 @@ def test_first_orders_of_lists_are_those_of_their_rows(spark):
     first = analytics.first_orders(sales, customers)
     assert "Generate" not in first._jdf.queryExecution().optimizedPlan().toString()
     assert len(_same_result(lambda fact: analytics.first_orders(fact, customers), sales)) == 7
+
+
+def test_store_revenue_of_lists_is_that_of_their_rows(spark, small):
+    sales = _priced(spark).withColumn("store_id", F.concat(F.lit("store "), F.col("customer_sk") % 2))
+    assert len(_same_result(analytics.daily_revenue_forecast, sales)) == 2 * 28
+    assert len(_same_result(reports.revenue_by_day_store, sales)) == 6
+    assert len(_same_result(analytics.approx_order_value_quantiles, sales)) == 2
+    plan = jobs.revenue_by_day_store(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
