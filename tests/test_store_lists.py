@@ -138,3 +138,15 @@ def test_store_revenue_of_lists_is_that_of_their_rows(spark, small):
     assert len(_same_result(analytics.approx_order_value_quantiles, sales)) == 2
     plan = jobs.revenue_by_day_store(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_foreign_keys_of_lists_are_those_of_their_rows(spark):
+    dims = {
+        "store_sk": ("stores", spark.createDataFrame([(1,), (4,)], "sk long"), "sk"),
+        "customer_sk": ("customers", spark.range(1, 7), "id"),
+    }
+    listed = _sales(spark)
+    plain = row_per_store_key(listed)
+    found = _same_result(lambda fact: reports.check_foreign_keys(fact, dims), listed)
+    missing = plain.where("customer_sk = 0").count()
+    assert found == Counter([("store_sk", "stores", 100, 205 * 2), ("customer_sk", "customers", 0, missing)])
