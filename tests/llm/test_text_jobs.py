@@ -77,6 +77,25 @@ def test_unrelated_short_texts_rarely_meet(rule):
         assert sum(n * (n - 1) // 2 for n in buckets.values()) < 4000
 
 
+def test_unrelated_long_texts_meet_in_no_bucket_but_linked_ones_do():
+    rng = np.random.default_rng(3)
+    rule = ngram_join.Similarity()
+    buckets = Counter()
+    for _ in range(60):
+        members = np.unique(rng.integers(0, 1 << 63, int(rng.integers(900, 1100))).astype(np.uint64))
+        buckets.update(ngram_join.signatures(members, rule).tolist())
+    assert max(buckets.values()) == 1
+
+    # Pairs that link only just: as many members differ as the rule allows, on one side or on both.
+    for size in [*range(20, 60), *range(60, 900, 21)]:
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        swapped, dropped = size // 9, size // 5
+        b = np.union1d(a[swapped:], rng.integers(0, 1 << 63, swapped).astype(np.uint64))
+        for other in (b, a[dropped:]):
+            assert rule.linked(a, other)
+            assert len(np.intersect1d(ngram_join.signatures(a, rule), ngram_join.signatures(other, rule)))
+
+
 def test_large_group_of_edited_copies_is_one_component(spark):
     rng = random.Random(9)
     base = sentence(rng, 200).split()
