@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +147,22 @@ def test_reconciliation_laws(spark, request, which):
     rows = jobs.fact_revenue_reconciliation(spark, request.getfixturevalue(which)).collect()
     assert all(r["option_value"] <= r["located_value"] <= r["fact_value"] for r in rows)
     assert 0 < sum(r["order_value"] for r in rows) <= sum(r["event_value"] for r in rows)
+
+
+def test_best_products_are_those_of_scoring_all():
+    rng = np.random.default_rng(4)
+    ids = rng.permutation(5000) * 2
+    factors = np.round(rng.normal(size=(5000, 4)) * rng.gamma(1, 2, (5000, 1))).astype(np.float32)
+    customers = np.round(rng.normal(size=(60, 4)) * 2).astype(np.float32)
+    owned = [rng.choice(10_000, int(n), replace=False).tolist() for n in rng.integers(0, 3000, 60)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(map(str, range(60))), pa.array(customers.tolist()), pa.array(owned, pa.list_(pa.int64()))],
+        names=["customer_key", "features", "bought"],
+    )
+    found = {}
+    for part in recommendations._score(ids, factors, 7)([batch]):
+        for row in part.to_pylist():
+            found.setdefault(int(row["customer_key"]), []).append((-row["score"], row["product_id"]))
+    for n, bought in enumerate(owned):
+        scores = zip((-(factors @ customers[n])).tolist(), ids.tolist())
+        assert sorted(found[n]) == sorted(s for s in scores if s[1] not in set(bought))[:7]
