@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from facetwise.operators import staging
 from facetwise.plans import jobs
 from facetwise.schemas import FACT_COLUMNS
+from facetwise.session import configure
 from facetwise.sources import sinks
 from facetwise.sources.readers import Sources
 from tests.compare import spark_bag
@@ -73,3 +74,15 @@ def test_optionless_items_keep_their_price_once(spark, odd):
             assert got[k] is None
         else:
             assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_tasks_take_a_bounded_part_of_the_stored_lines(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    texts = spark.range(0, 600_000, 1, 6).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    texts.write.parquet(path)  # six files of several MB
+    configure(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the files were many times the cores
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
