@@ -5,6 +5,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from facetwise import storage
 from facetwise.operators import staging
 from facetwise.plans import jobs
 from facetwise.schemas import FACT_COLUMNS
@@ -76,6 +77,28 @@ def test_optionless_items_keep_their_price_once(spark, odd):
             assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v))
 
 
+def test_publishing_lists_days_instead_of_looking_each_up(spark, tmp_path, monkeypatch):
+    def sales(price: float):
+        return spark.range(30).select(
+            F.col("id").alias("order_item_sk"),
+            F.array("id").alias("store_sk"),
+            F.lit(1).cast("bigint").alias("quantity"),
+            F.lit(price).alias("price"),
+            F.date_add(F.lit("2021-01-01").cast("date"), F.col("id").cast("int")).alias("checkout_date"),
+        )
+
+    columns, path, work = sales(1.0).columns, str(tmp_path / "fact"), str(tmp_path / "loads")
+    sinks.write_partitioned(sales(1.0), path)
+    manifest = sinks.stage_merge(spark, path, sales(2.0), work, columns, "order_item_sk")
+    looked_up = []
+    exists = storage.exists
+    monkeypatch.setattr(storage, "exists", lambda s, p: looked_up.append(p) or exists(s, p))
+    sinks.publish_merge(spark, path, manifest, work, columns, only_days=manifest.days[::2])
+    sinks.publish_merge(spark, path, manifest, work, columns)
+    assert len(looked_up) < 10
+    assert spark_bag(sinks.read_partitioned(spark, path, columns)) == spark_bag(sinks.row_per_store_key(sales(2.0)))
+
+
 def test_tasks_take_a_bounded_part_of_the_stored_lines(spark, tmp_path):
     path = str(tmp_path / "lines")
     texts = spark.range(0, 600_000, 1, 6).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
